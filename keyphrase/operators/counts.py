@@ -45,22 +45,36 @@ def drop_stop_phrases(rows: DataFrame, stop_words: Iterable[str | None] = DEFAUL
     return rows.filter(~has_stop_word("phrase", stop_words))
 
 
-def drop_stop_phrases_by_table(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Stop filter against a term table of any size (column ``term``).
+def stop_words_from_table(terms: DataFrame, list_name: str | None = None, max_terms: int = 100_000) -> list[str] | None:
+    """The distinct non-NULL terms of a stop-list table, or None when there are too many.
 
-    Distinct phrases are exploded into pieces and anti-joined with the terms, so the term list
-    never has to fit on the driver; Spark broadcasts it only if its measured size allows.
+    A list of at most ``max_terms`` becomes a literal hash set in the filter; a bigger one is
+    left to ``drop_stop_phrases_by_table``, which never brings the list to the driver.
+    """
+    if list_name is not None:
+        terms = terms.filter(F.col("list_name") == list_name)
+    distinct = terms.select("term").filter(F.col("term").isNotNull()).distinct()
+    rows = distinct.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        return None
+    return [r.term for r in rows]
+
+
+def drop_stop_phrases_by_table(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Stop filter against a term table of any size (column ``term``), per distinct phrase.
+
+    Run it on per-phrase counts: the phrases are exploded into pieces, semi-joined with the
+    terms and anti-joined back, and the counts are already partitioned by phrase.
     """
     from keyphrase.functions.words import pieces
 
-    distinct_phrases = rows.select("phrase").distinct()
     stopped = (
-        distinct_phrases.select("phrase", F.explode(pieces("phrase")).alias("term"))
+        counts.select("phrase", F.explode(pieces("phrase")).alias("term"))
         .join(terms.select("term").filter(F.col("term").isNotNull()).distinct(), "term", "left_semi")
         .select("phrase")
         .distinct()
     )
-    return rows.join(stopped, "phrase", "left_anti")
+    return counts.join(stopped, "phrase", "left_anti")
 
 
 def phrase_counts(rows: DataFrame, foreground: str | Sequence[str] = DEFAULT_FOREGROUND) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyphrase.functions.words import DEFAULT_STOP_WORDS
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, phrase_counts
 from keyphrase.operators.features import bigram_features
-from keyphrase.operators.scoring import corpus_stats_values, dedupe_scores, score_features
+from keyphrase.operators.scoring import corpus_stats_values, score_features
 from keyphrase.sources import stages
 
 STAGES = ("phrase_counts", "corpus_stats", "bigram_features", "phrase_scores")
@@ -49,12 +49,13 @@ def count_phrases(
 ) -> DataFrame:
     """Stop filter then per-phrase sums. ``stop_terms`` (a ``term`` table) replaces the list."""
     if stop_terms is not None:
-        from keyphrase.operators.counts import drop_stop_phrases_by_table
+        from keyphrase.operators.counts import drop_stop_phrases_by_table, stop_words_from_table
 
-        kept = drop_stop_phrases_by_table(rows, stop_terms)
-    else:
-        kept = drop_stop_phrases(rows, stop_words)
-    return phrase_counts(kept, foreground)
+        listed = stop_words_from_table(stop_terms)
+        if listed is None:
+            return drop_stop_phrases_by_table(phrase_counts(rows, foreground), stop_terms)
+        stop_words = listed
+    return phrase_counts(drop_stop_phrases(rows, stop_words), foreground)
 
 
 def run_pipeline(
@@ -137,7 +138,9 @@ def rescore_phrases(features: DataFrame, totals: DataFrame) -> DataFrame:
     from keyphrase.functions import scores as S
     from keyphrase.schemas import CORPUS_STATS_COLUMNS
 
-    one_per_key = dedupe_scores(features, keys=("run_id", "phrase"))
+    from keyphrase.sources.feature_lines import dedupe_saved_features
+
+    one_per_key = dedupe_saved_features(features)
     joined = one_per_key.join(totals.select("run_id", *CORPUS_STATS_COLUMNS), "run_id", "left")
     t = S.stat_columns()
     valid = F.col("is_valid")
