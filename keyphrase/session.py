@@ -62,6 +62,8 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     A handful of large row groups would leave most cores idle during tokenising. On a big
     input with many files the scan already has enough partitions and nothing changes.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = minimum or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
