@@ -67,8 +67,12 @@ def text_segments(text: Column | str) -> Column:
 
 
 def segment_words(segment: Column) -> Column:
-    """The words of one segment, in order."""
-    return F.regexp_extract_all(segment, F.lit(WORD), 0)
+    """The words of one segment, in order.
+
+    A segment holds only letters and spaces, so its maximal letter runs are exactly the
+    non-empty pieces between spaces; a literal split is cheaper than a regex match.
+    """
+    return F.array_remove(F.split(segment, " ", -1), "")
 
 
 def adjacent_pairs(words: Column) -> Column:
