@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyphrase.operators import approx as A
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases, foreground_flag
 from keyphrase.plans.common import parsed_rows
-from keyphrase.plans.score_jobs import find_phrases
+from keyphrase.plans.score_jobs import scored_phrases
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -41,4 +41,4 @@ def approx_heavy_bigrams(spark: SparkSession, tables_dir: str, phi: float = 0.00
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of the 1960 key-phrase scores from a sketch, without a full sort."""
-    return A.score_quantiles(find_phrases(spark, tables_dir), QUANTILES)
+    return A.score_quantiles(scored_phrases(spark, tables_dir), QUANTILES)

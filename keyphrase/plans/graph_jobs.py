@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyphrase.functions.words import pieces
 from keyphrase.operators.graph import connected_components, pagerank
-from keyphrase.plans.score_jobs import find_phrases
+from keyphrase.plans.score_jobs import scored_phrases
 
 
 def phrase_links(scores: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def phrase_links(scores: DataFrame) -> DataFrame:
 
 def phrase_word_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families of words linked by the positive-scoring 1960 phrases they form together."""
-    comps = connected_components(phrase_links(find_phrases(spark, tables_dir)))
+    comps = connected_components(phrase_links(scored_phrases(spark, tables_dir)))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select("word", "component", "size")
 
 
 def word_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the words in the graph of first-to-second word links of those phrases."""
-    return pagerank(phrase_links(find_phrases(spark, tables_dir)))
+    return pagerank(phrase_links(scored_phrases(spark, tables_dir)))

@@ -114,6 +114,22 @@ def resume_phrases(
     return run_pipeline(spark, rows, StageLayout(stage_dir), foreground, stop_words, resume=True)
 
 
+def rescore_stage_tables(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """Score the saved ``bigram_features`` and ``corpus_stats`` of a run without recounting.
+
+    A bigram saved more than once keeps one deterministic row.
+    """
+    from keyphrase.operators.scoring import dedupe_scores
+
+    layout = StageLayout(stage_dir)
+    for name in ("bigram_features", "corpus_stats"):
+        if not stages.is_complete(spark, layout.path(name)):
+            raise FileNotFoundError(f"stage table {name} is missing or incomplete under {stage_dir}")
+    features = stages.load(spark, layout.path("bigram_features"), "bigram_features")
+    totals = corpus_stats_values(stages.load(spark, layout.path("corpus_stats"), "corpus_stats"))
+    return dedupe_scores(score_features(features, totals))
+
+
 def score_in_memory(
     rows: DataFrame,
     foreground: str | Sequence[str] = DEFAULT_FOREGROUND,

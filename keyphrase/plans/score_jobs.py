@@ -28,16 +28,24 @@ def _score(spark: SparkSession, rows: DataFrame, label: str, **kwargs) -> DataFr
     return run_pipeline(spark, rows, StageLayout(new_scratch_dir(spark, label)), **kwargs).scores
 
 
-def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def find_phrases(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Score every bigram for phraseness and informativeness of decade 1960 against the rest.
 
     Malformed lines are quarantined with file, line number and reason; phrase_counts,
-    corpus_stats, bigram_features and the scores are kept as stage tables.
+    corpus_stats, bigram_features and the scores are kept as stage tables; the scores are
+    also written as headerless TSV files, each in phrase byte order, under ``run_dir/tsv``.
     """
-    run_dir = new_scratch_dir(spark, "find_phrases")
+    run_dir = run_dir or new_scratch_dir(spark, "find_phrases")
     lines = count_lines(spark, tables_dir)
     stages.save(CL.malformed_count_lines(lines), f"{run_dir}/quarantine")
-    return run_pipeline(spark, CL.parse_count_lines(lines), StageLayout(run_dir)).scores
+    scores = run_pipeline(spark, CL.parse_count_lines(lines), StageLayout(run_dir)).scores
+    write_phrase_scores(scores, f"{run_dir}/tsv")
+    return scores
+
+
+def scored_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``find_phrases`` scores alone (stage tables kept), as input of the derived reports."""
+    return _score(spark, parsed_rows(spark, tables_dir), "scores")
 
 
 def find_phrases_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,18 +56,18 @@ def find_phrases_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_phrases(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The 20 best key phrases of decade 1960."""
-    return top_k(find_phrases(spark, tables_dir), k)
+    return top_k(scored_phrases(spark, tables_dir), k)
 
 
 def top_collocations(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The 20 bigrams whose words stick together most in the foreground (phraseness alone)."""
-    return top_k(find_phrases(spark, tables_dir), k, by="phraseness")
+    return top_k(scored_phrases(spark, tables_dir), k, by="phraseness")
 
 
 def score_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scores as legacy headerless TSV lines, written as text files sorted by phrase."""
     out = new_scratch_dir(spark, "score_files")
-    write_phrase_scores(find_phrases(spark, tables_dir), out)
+    write_phrase_scores(scored_phrases(spark, tables_dir), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -133,7 +141,7 @@ def phrase_rank_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_phrase_histories(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """How often each of the 20 best 1960 key phrases was used in every decade, and its share."""
     decades = decade_labels()
-    top = top_k(find_phrases(spark, tables_dir), k).select("phrase")
+    top = top_k(scored_phrases(spark, tables_dir), k).select("phrase")
     kept = drop_stop_phrases(parsed_rows(spark, tables_dir)).filter(F.col("period").isin(decades))
     grid = top.select("phrase", F.explode(F.array(*[F.lit(d) for d in decades])).alias("period"))
     used = kept.join(F.broadcast(top), "phrase", "left_semi").groupBy("phrase", "period").agg(F.sum("n").alias("n"))
@@ -147,7 +155,7 @@ def top_phrase_histories(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 def judged_precision_at_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (10, 20, 50, 100)) -> DataFrame:
     """How many of the top 1960 key phrases the human judges accept, at several cut-offs."""
     labels = J.phrase_labels(read_table(spark, tables_dir, "phrase_judgments"), DEFAULT_FOREGROUND)
-    ranked = top_k(find_phrases(spark, tables_dir), max(ks))
+    ranked = top_k(scored_phrases(spark, tables_dir), max(ks))
     return J.precision_at_k(ranked, labels, ks)
 
 
@@ -159,4 +167,4 @@ def judgment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1960 score cut-off that best separates accepted from rejected phrases (best F1)."""
     labels = J.phrase_labels(read_table(spark, tables_dir, "phrase_judgments"), DEFAULT_FOREGROUND)
-    return J.best_threshold(find_phrases(spark, tables_dir), labels)
+    return J.best_threshold(scored_phrases(spark, tables_dir), labels)
