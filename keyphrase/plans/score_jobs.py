@@ -168,3 +168,11 @@ def tune_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1960 score cut-off that best separates accepted from rejected phrases (best F1)."""
     labels = J.phrase_labels(read_table(spark, tables_dir, "phrase_judgments"), DEFAULT_FOREGROUND)
     return J.best_threshold(scored_phrases(spark, tables_dir), labels)
+
+
+def bootstrap_score_intervals(spark: SparkSession, tables_dir: str, replicates: int = 20) -> DataFrame:
+    """Each 1960 phrase score with a 95% interval from a Poisson bootstrap of the count lines."""
+    from keyphrase.operators.bootstrap import bootstrap_scores
+
+    rows = parsed_rows(spark, tables_dir)
+    return bootstrap_scores(rows, ["source", "shard", "line_no", "written_at"], replicates=replicates)

@@ -114,3 +114,18 @@ def test_rescore_matches_plain_python(spark):
             assert (value is None) == (expected is None)
             if expected is not None:
                 assert value == pytest.approx(expected, rel=1e-9, abs=1e-15)
+
+
+def test_bootstrap_point_scores_equal_find_phrases_and_are_deterministic(spark):
+    tables = sf_dir("odd")
+    boot = score_jobs.bootstrap_score_intervals(spark, tables, replicates=8)
+    want = {r.phrase: r.score for r in score_jobs.scored_phrases(spark, tables).collect()}
+    first = {r.phrase: (r.score, r.ci_low, r.ci_high, r.replicates) for r in boot.collect()}
+    assert set(first) == set(want)
+    for phrase, (score, lo, hi, reps) in first.items():
+        assert (score is None) == (want[phrase] is None)
+        if score is not None:
+            assert score == pytest.approx(want[phrase], rel=1e-9, abs=1e-15)
+        assert 0 <= reps <= 8 and (lo is None or lo <= hi)
+    again = {r.phrase: (r.score, r.ci_low, r.ci_high, r.replicates) for r in score_jobs.bootstrap_score_intervals(spark, tables, replicates=8).collect()}
+    assert again == first
