@@ -87,3 +87,21 @@ def score_quantiles(scores: DataFrame, qs: Sequence[float], accuracy: int = 1000
     return est.select(F.posexplode("v").alias("i", "score")).select(
         F.element_at(probs, F.col("i") + 1).alias("q"), "score"
     )
+
+
+def count_min_sketch(rows: DataFrame, key: str, weight: str, depth: int = 5, width: int = 1 << 16, seed: int = 11) -> DataFrame:
+    """A weighted count-min sketch as a ``row, bucket, total`` table of at most depth*width cells."""
+    hashed = rows.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(seed + i)), F.lit(width)).alias("bucket")) for i in range(depth)])).alias("h"),
+        F.col(weight).alias("w"),
+    )
+    return hashed.groupBy("h.row", "h.bucket").agg(F.sum("w").alias("total"))
+
+
+def count_min_estimate(sketch: DataFrame, keys: DataFrame, key: str, out: str, depth: int = 5, width: int = 1 << 16, seed: int = 11) -> DataFrame:
+    """Each key with its sketch estimate (the least of its ``depth`` cells; never below the truth)."""
+    probes = keys.select(
+        key, F.explode(F.array(*[F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(seed + i)), F.lit(width)).alias("bucket")) for i in range(depth)])).alias("h")
+    ).select(key, "h.row", "h.bucket")
+    found = probes.join(sketch, ["row", "bucket"], "left").groupBy(key).agg(F.min(F.coalesce("total", F.lit(0))).cast("bigint").alias(out))
+    return keys.join(found, key, "left")

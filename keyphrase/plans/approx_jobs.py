@@ -42,3 +42,36 @@ def approx_heavy_bigrams(spark: SparkSession, tables_dir: str, phi: float = 0.00
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of the 1960 key-phrase scores from a sketch, without a full sort."""
     return A.score_quantiles(scored_phrases(spark, tables_dir), QUANTILES)
+
+
+def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20, candidates: int = 2000) -> DataFrame:
+    """The 20 best 1960 key phrases estimated from sketches instead of exact per-phrase counts.
+
+    Candidate bigrams are the heaviest foreground bigrams of a Misra-Gries summary (the score
+    weighs each bigram by its foreground probability); their background counts and the
+    foreground counts of their words come from count-min sketches; token totals are exact
+    sums and vocabulary sizes HyperLogLog++ estimates.
+    """
+    from keyphrase.functions import scores as S
+    from keyphrase.functions.words import first_word, second_word
+    from keyphrase.operators.scoring import top_k
+
+    rows = drop_stop_phrases(parsed_rows(spark, tables_dir)).select("phrase", "period", "n")
+    fg = foreground_flag(DEFAULT_FOREGROUND)
+    big = F.col("phrase").contains(" ")
+    totals = A.approx_corpus_stats(rows, fg).collect()[0].asDict()
+    fg_bigrams = rows.filter(big & fg).select("phrase", "n")
+    heavy = A.heavy_hitters(fg_bigrams, capacity=10 * candidates).orderBy(F.col("est").desc(), "phrase").limit(candidates)
+    cand = heavy.select("phrase", F.col("est").alias("fg_xy"), first_word("phrase").alias("x"), second_word("phrase").alias("y"))
+    bg_sketch = A.count_min_sketch(rows.filter(big & ~fg), "phrase", "n")
+    word_sketch = A.count_min_sketch(rows.filter(~big & fg), "phrase", "n")
+    cand = A.count_min_estimate(bg_sketch, cand, "phrase", "bg_xy")
+    wx = A.count_min_estimate(word_sketch, cand.select(F.col("x").alias("phrase")).distinct(), "phrase", "fg_x").withColumnRenamed("phrase", "x")
+    wy = A.count_min_estimate(word_sketch, cand.select(F.col("y").alias("phrase")).distinct(), "phrase", "fg_y").withColumnRenamed("phrase", "y")
+    cand = cand.join(wx, "x", "left").join(wy, "y", "left")
+    t = S.stat_literals(totals)
+    lp_fg = S.log_p_fg(F.col("fg_xy"), t)
+    ph = S.phraseness(lp_fg, S.log_p_indep(F.coalesce("fg_x", F.lit(0)), F.coalesce("fg_y", F.lit(0)), t))
+    inf = S.informativeness(lp_fg, S.log_p_bg(F.coalesce("bg_xy", F.lit(0)), t))
+    scored = cand.select("phrase", (ph + inf).alias("score"), ph.alias("phraseness"), inf.alias("informativeness"))
+    return top_k(scored, k)

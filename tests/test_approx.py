@@ -72,3 +72,10 @@ def test_approx_score_quantiles_rank_error(spark):
         lo = scores[max(1, math.ceil((r.q - 0.005) * n)) - 1]
         hi = scores[min(n, math.ceil((r.q + 0.005) * n)) - 1]
         assert lo <= r.score <= hi
+
+
+def test_sketch_top_phrases_recover_exact_top(spark):
+    tables = sf_dir("sf0.01")
+    est = {r.phrase for r in approx_jobs.approx_top_phrases_sketch(spark, tables).collect()}
+    exact = {r.phrase for r in score_jobs.top_phrases(spark, tables).collect()}
+    assert len(est) == 20 and len(est & exact) >= 18
