@@ -87,7 +87,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(documents(spark, tables_dir).select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s["base"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(base) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, sha256_text(listed(base)).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
 
 
