@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 2_000_000
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 300_000
 SIDE_BY_SIDE_BYTES = 128
 NONE = np.int64(1) << 60
 
@@ -188,6 +188,31 @@ def rank_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def encode_array(texts: pa.Array, known: Vocabulary) -> pa.ListArray:
+    out, batch, size = [], [], 0
+    for i, value in enumerate(texts):
+        batch.append(value.as_py() or "")
+        size += len(batch[-1])
+        if size >= SLICE_CHARS or i + 1 == len(texts):
+            out += known.encode(batch)
+            batch, size = [], 0
+    offsets = np.append(0, np.cumsum([len(b) // 4 for b in out])).astype(np.int32)
+    ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(out))])
+    return pa.ListArray.from_arrays(pa.array(offsets), ids)
+
+
+def decode_array(ids: pa.ListArray, known: Vocabulary) -> pa.Array:
+    offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+    out = []
+    for i in range(0, len(ids), 500):
+        part = ids.slice(i, 500)
+        at = offsets[i : i + 501].astype(np.int64)
+        data, ends = known.decode(part.flatten().to_numpy(zero_copy_only=False), at - at[0])
+        data = data.tobytes()
+        out += [data[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], part.is_valid().to_pylist())]
+    return pa.array(out, pa.binary())
+
+
 def encode(text: Column | str, spark: SparkSession, path: str) -> Column:
     """Token ids (array<int>) of a text column; a null or empty text gives an empty array.
 
@@ -198,16 +223,7 @@ def encode(text: Column | str, spark: SparkSession, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
-        known = vocabulary(content.value)
-        out, batch, size = [], [], 0
-        for i, value in enumerate(texts):
-            batch.append(value.as_py() or "")
-            size += len(batch[-1])
-            if size >= SLICE_CHARS or i + 1 == len(texts):
-                out += known.encode(batch)
-                batch, size = [], 0
-        offsets = np.append(0, np.cumsum([len(b) // 4 for b in out])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(out), np.int32)))
+        return encode_array(texts, vocabulary(content.value))
 
     return tokens(text)
 
@@ -218,16 +234,7 @@ def decode(ids: Column | str, spark: SparkSession, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def texts(ids: pa.Array) -> pa.Array:
-        known = vocabulary(content.value)
-        offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-        out = []
-        for i in range(0, len(ids), 500):
-            part = ids.slice(i, 500)
-            at = offsets[i : i + 501].astype(np.int64)
-            data, ends = known.decode(part.flatten().to_numpy(zero_copy_only=False), at - at[0])
-            data = data.tobytes()
-            out += [data[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], part.is_valid().to_pylist())]
-        return pa.array(out, pa.binary())
+        return decode_array(ids, vocabulary(content.value))
 
     return texts(ids)
 
@@ -235,8 +242,16 @@ def decode(ids: Column | str, spark: SparkSession, path: str) -> Column:
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes that the ids decode to.
 
-    Columns that already have these names are replaced, all others and all rows stay.
+    Columns that already have these names are replaced, all others and all rows stay. Both come
+    from one pass; ``decode`` on the result of ``encode`` would encode every text twice.
     """
-    spark = docs.sparkSession
-    coded = docs.withColumn("token_ids", encode(F.col(text), spark, path))
-    return coded.withColumn("decoded", decode(F.col("token_ids"), spark, path))
+    content = rank_file(docs.sparkSession, path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        known = vocabulary(content.value)
+        ids = encode_array(texts, known)
+        return pa.StructArray.from_arrays([ids, decode_array(ids, known)], ["ids", "decoded"])
+
+    coded = docs.withColumn("_coded", both(F.col(text)))
+    return coded.withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
