@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyphrase.llm import (
     bpe, components, exact_dedup, jobs, language_model, mixing, passage_dedup, personal_data, quality, simhash, token_counts, toxicity,
 )
+from keyphrase.llm.storage import saved
 
 ODD_TEXTS = [
     None, "", " ", "\n\t ", "a", "a  b", "it's 're'll ''s 'st", "日本語 é́ ½ ２ x   y", "<|endoftext|> x<|endoftext|>",
@@ -110,7 +111,7 @@ def test_quality_measures_and_limits(spark, texts):
     good = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(120)]
     bad = [" ".join(f"w{j}###" for j in range(80)), "few words", "same again and " * 40]
     every = [*texts, *good, *bad]
-    rows = {x.doc_id: x for x in quality.judge(quality.measure(table(spark, every)), broadcast_groups=0).collect()}
+    rows = {x.doc_id: x for x in quality.judge(saved(quality.measure(table(spark, every)), "measured"), broadcast_groups=0).collect()}
     for i, text in enumerate(every):
         found = words(text)
         runs = [tuple(found[k : k + 3]) for k in range(len(found) - 2)]
