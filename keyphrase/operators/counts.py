@@ -45,21 +45,6 @@ def drop_stop_phrases(rows: DataFrame, stop_words: Iterable[str | None] = DEFAUL
     return rows.filter(~has_stop_word("phrase", stop_words))
 
 
-def stop_words_from_table(terms: DataFrame, list_name: str | None = None, max_terms: int = 100_000) -> list[str] | None:
-    """The distinct non-NULL terms of a stop-list table, or None when there are too many.
-
-    A list of at most ``max_terms`` becomes a literal hash set in the filter; a bigger one is
-    left to ``drop_stop_phrases_by_table``, which never brings the list to the driver.
-    """
-    if list_name is not None:
-        terms = terms.filter(F.col("list_name") == list_name)
-    distinct = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    rows = distinct.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        return None
-    return [r.term for r in rows]
-
-
 def drop_stop_phrases_by_table(counts: DataFrame, terms: DataFrame) -> DataFrame:
     """Stop filter against a term table of any size (column ``term``), per distinct phrase.
 

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.select("word", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``word, rank``: PageRank over distinct directed ``src -> dst`` edges.
 
     Words without outgoing edges spread their rank evenly over all words. Iterates until

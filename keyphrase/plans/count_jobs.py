@@ -21,7 +21,11 @@ from keyphrase.sources import stages
 
 
 def parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed phrase, period and count of every valid line of both count tables."""
+    """Typed phrase, period and count of every valid line of both count tables.
+
+    Malformed lines are set aside in a quarantine table of the run.
+    """
+    malformed_count_lines(spark, tables_dir)
     return parsed_rows(spark, tables_dir)
 
 
@@ -186,13 +190,14 @@ def bigram_words_without_unigrams(spark: SparkSession, tables_dir: str) -> DataF
     counts = saved_phrase_counts(spark, tables_dir)
     index = FT.word_bigram_index(counts)
     unigrams = FT.unigram_rows(counts).select(F.col("phrase").alias("word"))
-    return index.join(unigrams, "word", "left_anti").groupBy("word").agg(F.count(F.lit(1)).alias("bigrams"))
+    per_word = index.groupBy("word").agg(F.count(F.lit(1)).alias("bigrams"))
+    return per_word.join(unigrams, "word", "left_anti")
 
 
 def unigrams_outside_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigrams that occur in no bigram and so only affect the corpus totals."""
     counts = saved_phrase_counts(spark, tables_dir)
-    words = FT.word_bigram_index(counts).select(F.col("word").alias("phrase"))
+    words = FT.word_bigram_index(counts).select(F.col("word").alias("phrase")).distinct()
     return FT.unigram_rows(counts).join(words, "phrase", "left_anti").select("phrase", "bg_count", "fg_count")
 
 

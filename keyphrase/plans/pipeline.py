@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keyphrase.functions.words import DEFAULT_STOP_WORDS
-from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, phrase_counts
+from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, drop_stop_phrases_by_table, phrase_counts
 from keyphrase.operators.features import bigram_features
 from keyphrase.operators.scoring import corpus_stats_values, score_features
 from keyphrase.sources import stages
@@ -49,12 +49,7 @@ def count_phrases(
 ) -> DataFrame:
     """Stop filter then per-phrase sums. ``stop_terms`` (a ``term`` table) replaces the list."""
     if stop_terms is not None:
-        from keyphrase.operators.counts import drop_stop_phrases_by_table, stop_words_from_table
-
-        listed = stop_words_from_table(stop_terms)
-        if listed is None:
-            return drop_stop_phrases_by_table(phrase_counts(rows, foreground), stop_terms)
-        stop_words = listed
+        return drop_stop_phrases_by_table(phrase_counts(rows, foreground), stop_terms)
     return phrase_counts(drop_stop_phrases(rows, stop_words), foreground)
 
 

@@ -49,9 +49,16 @@ def scored_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_phrases_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As ``find_phrases``, but the job fails at the first malformed line, naming it."""
-    rows = CL.parse_count_lines(count_lines(spark, tables_dir), on_error="fail")
-    return _score(spark, rows, "find_phrases_strict")
+    """As ``find_phrases``, but a malformed line stops the job before anything is counted.
+
+    The error names the first such line by source, file and line number. Lines that the stop
+    filter would drop are checked too.
+    """
+    lines = count_lines(spark, tables_dir)
+    bad = CL.malformed_count_lines(lines).orderBy("source", "shard", "line_no", "written_at").first()
+    if bad:
+        raise ValueError(f"malformed count line: {bad.source} {bad.shard} line {bad.line_no} {bad.reason}")
+    return _score(spark, CL.parse_count_lines(lines), "find_phrases_strict")
 
 
 def top_phrases(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -66,7 +66,7 @@ def merge_counts(rows: DataFrame, table: str, foreground: str = DEFAULT_FOREGROU
         return 1
     base = f"{table}/v={v:06d}"
     ledger = spark.read.parquet(f"{base}/ledger")
-    fresh = rows.join(F.broadcast(ledger), FILE_VERSION, "left_anti")
+    fresh = rows.join(ledger, FILE_VERSION, "left_anti")
     new_versions = fresh.select(*FILE_VERSION).distinct()
     if new_versions.limit(1).count() == 0:
         return v

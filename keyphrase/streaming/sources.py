@@ -12,12 +12,11 @@ from keyphrase.sources.count_lines import COUNT_SOURCES
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of one table: ``{tables_dir}/{name}.parquet`` and later files of that name pattern."""
+    """A stream of one table: ``{tables_dir}/{name}.parquet``, a file or a folder, and later ones named alike."""
     return (
         spark.readStream.schema(INPUT_TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir}/{name}*.parquet")
     )
 
 
