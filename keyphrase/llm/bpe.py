@@ -11,6 +11,7 @@ per Python worker in a table that is emptied when it is full.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 # The split pattern of the byte-level vocabularies: contractions, then words, numbers and symbols
 # with the space before them, then white space.
@@ -26,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE_CHARS = 2_000_000
 REMEMBERED_PIECES = 300_000
 SIDE_BY_SIDE_BYTES = 128
+ROWS_AT_ONCE = 500
 NONE = np.int64(1) << 60
 
 
@@ -242,16 +245,19 @@ def decode(ids: Column | str, spark: SparkSession, path: str) -> Column:
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes that the ids decode to.
 
-    Columns that already have these names are replaced, all others and all rows stay. Both come
-    from one pass; ``decode`` on the result of ``encode`` would encode every text twice.
+    Columns that already have these names are replaced, all others and all rows stay. Rows leave
+    in small batches, so that a task never holds the ids of thousands of long texts.
     """
     content = rank_file(docs.sparkSession, path)
+    rest = docs.drop("token_ids", "decoded")
+    schema = StructType([*rest.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())])
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
-    def both(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(content.value)
-        ids = encode_array(texts, known)
-        return pa.StructArray.from_arrays([ids, decode_array(ids, known)], ["ids", "decoded"])
+        for batch in batches:
+            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(i, ROWS_AT_ONCE)
+                ids = encode_array(part.column(text), known)
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, decode_array(ids, known)], schema.names)
 
-    coded = docs.withColumn("_coded", both(F.col(text)))
-    return coded.withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    return rest.mapInArrow(coded, schema)
