@@ -20,7 +20,7 @@ from keyphrase.functions.words import DEFAULT_STOP_WORDS, first_word, is_bigram,
 from keyphrase.operators.counts import drop_stop_phrases
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
 
-MAX_FOREGROUNDS = 1000
+BLOCK = 100  # labels whose counts share one row; more labels are scored block by block
 
 
 def decade_labels(first: int = 1800, last: int = 2000, step: int = 10) -> list[str]:
@@ -28,10 +28,13 @@ def decade_labels(first: int = 1800, last: int = 2000, step: int = 10) -> list[s
     return [str(year) for year in range(first, last + 1, step)]
 
 
+def label_blocks(labels: Sequence[str], size: int = BLOCK) -> list[list[str]]:
+    """``labels`` in blocks of at most ``size``."""
+    return [list(labels[i : i + size]) for i in range(0, len(labels), size)]
+
+
 def foreground_counts(rows: DataFrame, foregrounds: Sequence[str]) -> DataFrame:
     """Per phrase: ``total`` and ``fg`` = array of its count in each foreground label."""
-    if not 0 < len(foregrounds) <= MAX_FOREGROUNDS:
-        raise ValueError(f"between 1 and {MAX_FOREGROUNDS} foregrounds are supported")
     per_label = [F.sum(F.when(F.col("period") == f, F.col("n")).otherwise(F.lit(0))).cast("bigint") for f in foregrounds]
     return rows.groupBy("phrase").agg(F.sum("n").cast("bigint").alias("total"), F.array(*per_label).alias("fg")).withColumn(
         "is_bigram", is_bigram("phrase")

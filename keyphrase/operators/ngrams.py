@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyphrase.functions.words import text_bigrams, text_ngrams
-from keyphrase.session import ensure_parallelism
+from keyphrase.functions.words import text_ngrams
 
 
 def ngram_occurrences(docs: DataFrame, text_col: str = "text", period_col: str = "period") -> DataFrame:
@@ -23,7 +22,6 @@ def ngram_occurrences(docs: DataFrame, text_col: str = "text", period_col: str =
     src = docs.select(F.col(text_col).alias("_text"), F.col(period_col).alias("period")).filter(
         F.col("_text").isNotNull() & F.col("period").isNotNull()
     )
-    src = ensure_parallelism(src)
     return src.select(F.explode(text_ngrams(F.col("_text"))).alias("phrase"), "period", F.lit(1).cast("bigint").alias("n"))
 
 
@@ -34,10 +32,3 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", period_col: str = "per
     """
     occurrences = ngram_occurrences(docs, text_col, period_col)
     return occurrences.groupBy("phrase", "period").agg(F.count(F.lit(1)).alias("n"))
-
-
-def count_bigrams_by(docs: DataFrame, text_col: str, key_cols: list[str]) -> DataFrame:
-    """Bigram occurrences of the texts per key columns, as ``*keys, phrase, n``."""
-    src = ensure_parallelism(docs.filter(F.col(text_col).isNotNull()))
-    occurrences = src.select(*key_cols, F.explode(text_bigrams(F.col(text_col))).alias("phrase"))
-    return occurrences.groupBy(*key_cols, "phrase").agg(F.count(F.lit(1)).alias("n"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyphrase.functions import scores as S
+from keyphrase.functions.words import first_word, second_word
 from keyphrase.operators import approx as A
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases, foreground_flag
-from keyphrase.plans.common import parsed_rows
+from keyphrase.operators.scoring import top_k
+from keyphrase.plans.common import materialise, parsed_rows
 from keyphrase.plans.score_jobs import scored_phrases
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -44,27 +49,40 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.score_quantiles(scored_phrases(spark, tables_dir), QUANTILES)
 
 
-def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20, candidates: int = 2000) -> DataFrame:
+def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20, counters: int = 20_000) -> DataFrame:
     """The 20 best 1960 key phrases estimated from sketches instead of exact per-phrase counts.
 
-    Candidate bigrams are the heaviest foreground bigrams of a Misra-Gries summary (the score
-    weighs each bigram by its foreground probability); their background counts and the
-    foreground counts of their words come from count-min sketches; token totals are exact
-    sums and vocabulary sizes HyperLogLog++ estimates.
+    Every bigram of a Misra-Gries summary of the foreground is scored. Its background count and the
+    foreground counts of its words come from count-min sketches; token totals are exact sums and
+    vocabulary sizes HyperLogLog++ estimates. A bigram with smoothed foreground probability p
+    scores at most p * (2 ln D + ln B), with D and B the denominators of word and background
+    probabilities. While a bigram outside the summary could still beat the k-th best, the summary
+    is built again with ten times the ``counters``.
     """
-    from keyphrase.functions import scores as S
-    from keyphrase.functions.words import first_word, second_word
-    from keyphrase.operators.scoring import top_k
-
     rows = drop_stop_phrases(parsed_rows(spark, tables_dir)).select("phrase", "period", "n")
     fg = foreground_flag(DEFAULT_FOREGROUND)
     big = F.col("phrase").contains(" ")
     totals = A.approx_corpus_stats(rows, fg).collect()[0].asDict()
     fg_bigrams = rows.filter(big & fg).select("phrase", "n")
-    heavy = A.heavy_hitters(fg_bigrams, capacity=10 * candidates).orderBy(F.col("est").desc(), "phrase").limit(candidates)
+    bg_sketch = materialise(A.count_min_sketch(rows.filter(big & ~fg), "phrase", "n"), "background_sketch")
+    word_sketch = materialise(A.count_min_sketch(rows.filter(~big & fg), "phrase", "n"), "word_sketch")
+    words = totals["total_fg_unigrams"] + totals["unique_fg_unigrams"]
+    background = totals["total_bg_bigrams"] + totals["unique_bg_bigrams"]
+    foreground = totals["total_fg_bigrams"] + totals["unique_fg_bigrams"]
+    highest = 2 * math.log(max(words, 1)) + math.log(max(background, 1))
+    while True:
+        heavy = A.heavy_hitters(fg_bigrams, counters)
+        best = materialise(top_k(_score_estimates(heavy, bg_sketch, word_sketch, totals), k), "top_phrases")
+        missed = totals["total_fg_bigrams"] / (counters + 1)
+        weakest = best.agg(F.min("score"), F.count(F.lit(1))).first()
+        complete = weakest[1] == k and weakest[0] >= (missed + 1) / foreground * highest
+        if complete or counters > 1.1 * totals["unique_fg_bigrams"]:
+            return best
+        counters *= 10
+
+
+def _score_estimates(heavy: DataFrame, bg_sketch: DataFrame, word_sketch: DataFrame, totals: dict[str, int]) -> DataFrame:
     cand = heavy.select("phrase", F.col("est").alias("fg_xy"), first_word("phrase").alias("x"), second_word("phrase").alias("y"))
-    bg_sketch = A.count_min_sketch(rows.filter(big & ~fg), "phrase", "n")
-    word_sketch = A.count_min_sketch(rows.filter(~big & fg), "phrase", "n")
     cand = A.count_min_estimate(bg_sketch, cand, "phrase", "bg_xy")
     wx = A.count_min_estimate(word_sketch, cand.select(F.col("x").alias("phrase")).distinct(), "phrase", "fg_x").withColumnRenamed("phrase", "x")
     wy = A.count_min_estimate(word_sketch, cand.select(F.col("y").alias("phrase")).distinct(), "phrase", "fg_y").withColumnRenamed("phrase", "y")
@@ -73,5 +91,4 @@ def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20,
     lp_fg = S.log_p_fg(F.col("fg_xy"), t)
     ph = S.phraseness(lp_fg, S.log_p_indep(F.coalesce("fg_x", F.lit(0)), F.coalesce("fg_y", F.lit(0)), t))
     inf = S.informativeness(lp_fg, S.log_p_bg(F.coalesce("bg_xy", F.lit(0)), t))
-    scored = cand.select("phrase", (ph + inf).alias("score"), ph.alias("phraseness"), inf.alias("informativeness"))
-    return top_k(scored, k)
+    return cand.select("phrase", (ph + inf).alias("score"), ph.alias("phraseness"), inf.alias("informativeness"))

@@ -15,9 +15,7 @@ from keyphrase.operators import features as FT
 from keyphrase.operators.scoring import attach_corpus_stats, corpus_stats_values, with_log_probs
 from keyphrase.plans.common import count_lines, materialise, parsed_rows
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
-from keyphrase.session import new_scratch_dir
 from keyphrase.sources import count_lines as CL
-from keyphrase.sources import stages
 
 
 def parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,9 +222,3 @@ def files_out_of_name_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = count_lines(spark, tables_dir).groupBy("source", "shard").agg(F.min("written_at").alias("first_written_at"))
     ahead = dominated_counts(files, group="source", key="shard", value="first_written_at", out="ahead")
     return ahead.filter(F.col("ahead") > 0).select("source", "shard", "first_written_at", "ahead")
-
-
-def write_stage(df: DataFrame, spark: SparkSession, label: str) -> str:
-    path = new_scratch_dir(spark, label)
-    stages.save(df, path)
-    return path

@@ -12,12 +12,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyphrase.functions import scores as S
 from keyphrase.functions.words import DEFAULT_STOP_WORDS
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, drop_stop_phrases_by_table, phrase_counts
 from keyphrase.operators.features import bigram_features
 from keyphrase.operators.scoring import corpus_stats_values, score_features
+from keyphrase.schemas import CORPUS_STATS_COLUMNS
 from keyphrase.sources import stages
+from keyphrase.sources.feature_lines import dedupe_saved_features
 
 STAGES = ("phrase_counts", "corpus_stats", "bigram_features", "phrase_scores")
 
@@ -98,17 +102,6 @@ def find_phrases(
     return run_pipeline(spark, rows, StageLayout(stage_dir), foreground, stop_words, stop_terms).scores
 
 
-def resume_phrases(
-    rows: DataFrame,
-    stage_dir: str,
-    foreground: str | Sequence[str] = DEFAULT_FOREGROUND,
-    stop_words: Iterable[str | None] = DEFAULT_STOP_WORDS,
-) -> PipelineResult:
-    """Finish a stopped run from the stage tables under ``stage_dir``."""
-    spark = rows.sparkSession
-    return run_pipeline(spark, rows, StageLayout(stage_dir), foreground, stop_words, resume=True)
-
-
 def rescore_stage_tables(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Score the saved ``bigram_features`` and ``corpus_stats`` of a run without recounting.
 
@@ -137,22 +130,19 @@ def score_in_memory(
 
 
 def rescore_phrases(features: DataFrame, totals: DataFrame) -> DataFrame:
-    """Score saved features with saved per-run totals, without recounting.
-
-    ``features`` has ``run_id, phrase`` and the six counts (``bx .. cy``) plus ``is_valid``;
-    ``totals`` one row per run. Invalid rows and runs without totals keep NULL scores. One
-    row per (run, phrase) is kept. The totals join is an equi-join on ``run_id``; adaptive
-    execution broadcasts the per-run table when its measured size is small.
-    """
-    from pyspark.sql import functions as F
+    """Score saved features with saved per-run totals, one row per (run, phrase)."""
+    return score_saved_features(dedupe_saved_features(features), totals)
 
-    from keyphrase.functions import scores as S
-    from keyphrase.schemas import CORPUS_STATS_COLUMNS
 
-    from keyphrase.sources.feature_lines import dedupe_saved_features
+def score_saved_features(features: DataFrame, totals: DataFrame) -> DataFrame:
+    """Score one saved feature row per (run, phrase) with its run's totals, without recounting.
 
-    one_per_key = dedupe_saved_features(features)
-    joined = one_per_key.join(totals.select("run_id", *CORPUS_STATS_COLUMNS), "run_id", "left")
+    ``features`` has ``run_id, phrase`` and the six counts (``bx .. cy``) plus ``is_valid``;
+    ``totals`` one row per run. Invalid rows and runs without totals keep NULL scores. The
+    totals join is an equi-join on ``run_id``; adaptive execution broadcasts the per-run table
+    when its measured size is small.
+    """
+    joined = features.join(totals.select("run_id", *CORPUS_STATS_COLUMNS), "run_id", "left")
     t = S.stat_columns()
     valid = F.col("is_valid")
     lp_fg = F.when(valid, S.log_p_fg(F.col("cxy"), t))

@@ -75,7 +75,7 @@ def score_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scores as legacy headerless TSV lines, written as text files sorted by phrase."""
     out = new_scratch_dir(spark, "score_files")
     write_phrase_scores(scored_phrases(spark, tables_dir), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def resume_phrase_scoring(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:

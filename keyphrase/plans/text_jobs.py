@@ -4,18 +4,27 @@ decade-labelled passages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyphrase.operators import growing, tagging
 from keyphrase.operators import passages as P
-from keyphrase.operators.foregrounds import MAX_FOREGROUNDS, score_foregrounds
+from keyphrase.operators.counts import drop_stop_phrases
+from keyphrase.operators.foregrounds import label_blocks, score_foregrounds
 from keyphrase.operators.ngrams import count_ngrams, ngram_occurrences
 from keyphrase.operators.scoring import top_k, top_k_per_group
+from keyphrase.plans.common import materialise
 from keyphrase.plans.pipeline import StageLayout, run_pipeline
-from keyphrase.session import new_scratch_dir
+from keyphrase.session import new_scratch_dir, spread_scan
 from keyphrase.sources import read_table
 
 
+def _texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spread_scan(read_table(spark, tables_dir, name))
+
+
 def _score_text(spark: SparkSession, docs: DataFrame, period_col: str, foreground: str, label: str) -> DataFrame:
     rows = ngram_occurrences(docs, "text", period_col)
     return run_pipeline(spark, rows, StageLayout(new_scratch_dir(spark, label)), foreground=foreground).scores
@@ -23,17 +32,17 @@ def _score_text(spark: SparkSession, docs: DataFrame, period_col: str, foregroun
 
 def count_ngrams_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every word and adjacent word pair of the documents, per language."""
-    return count_ngrams(read_table(spark, tables_dir, "documents"), "text", "lang")
+    return count_ngrams(_texts(spark, tables_dir, "documents"), "text", "lang")
 
 
 def count_ngrams_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every word and adjacent word pair of the passages, per decade."""
-    return count_ngrams(read_table(spark, tables_dir, "passages"), "text", "decade")
+    return count_ngrams(_texts(spark, tables_dir, "passages"), "text", "decade")
 
 
 def find_phrases_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bigrams typical of English documents against the documents in all other languages."""
-    return _score_text(spark, read_table(spark, tables_dir, "documents"), "lang", "en", "documents_en")
+    return _score_text(spark, _texts(spark, tables_dir, "documents"), "lang", "en", "documents_en")
 
 
 def top_english_phrases(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -43,23 +52,25 @@ def top_english_phrases(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
 
 def find_decade_phrases_from_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bigrams typical of the 1960s passages against all other decades."""
-    return _score_text(spark, read_table(spark, tables_dir, "passages"), "decade", "1960", "passages_1960")
+    return _score_text(spark, _texts(spark, tables_dir, "passages"), "decade", "1960", "passages_1960")
 
 
 def find_phrases_by_source(spark: SparkSession, tables_dir: str, source: str = "src0") -> DataFrame:
     """Bigrams typical of documents from one source against documents from all others."""
-    return _score_text(spark, read_table(spark, tables_dir, "documents"), "source", source, "documents_source")
+    return _score_text(spark, _texts(spark, tables_dir, "documents"), "source", source, "documents_source")
 
 
 def top_phrases_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most characteristic phrases of each language, each against all the others."""
-    docs = read_table(spark, tables_dir, "documents")
-    langs = [r.lang for r in docs.select("lang").filter(F.col("lang").isNotNull()).distinct().limit(MAX_FOREGROUNDS + 1).collect()]
-    if len(langs) > MAX_FOREGROUNDS:
-        raise ValueError("too many languages to score each as a foreground")
-    rows = ngram_occurrences(docs, "text", "lang")
-    scored = score_foregrounds(rows, sorted(langs), stage_path=new_scratch_dir(spark, "languages"))
-    return top_k_per_group(scored, "foreground", k)
+    docs = _texts(spark, tables_dir, "documents")
+    counts = materialise(count_ngrams(docs, "text", "lang"), "language_counts")
+    # a label that nothing carries gives an empty table its columns
+    languages = sorted(r.period for r in counts.select("period").distinct().collect()) or [""]
+    best = [
+        top_k_per_group(score_foregrounds(counts, block, stage_path=new_scratch_dir(spark, "languages")), "foreground", k)
+        for block in label_blocks(languages)
+    ]
+    return reduce(DataFrame.unionByName, best)
 
 
 def duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +82,17 @@ def find_phrases_unique_passages(spark: SparkSession, tables_dir: str) -> DataFr
     """The 1960 key phrases of the passages, each repeated text counted once (least id)."""
     unique = P.first_copies(read_table(spark, tables_dir, "passages"))
     return _score_text(spark, unique, "decade", "1960", "unique_passages")
+
+
+def tag_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best key phrases in every passage, scored for the passage's own decade."""
+    passages = _texts(spark, tables_dir, "passages").withColumnRenamed("decade", "period")
+    counts = materialise(drop_stop_phrases(count_ngrams(passages)), "passage_counts")
+    scores = tagging.score_used_phrases(counts)
+    return tagging.tag_texts(passages, scores, "passage_id")
+
+
+def grow_phrases_iteratively(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of three and more words in both passage tables, grown from pairs that belong together."""
+    texts = [read_table(spark, tables_dir, name).select("passage_id", "text") for name in ("passages", "serial_passages")]
+    return growing.grow_phrases(texts[0].unionByName(texts[1]), "passage_id")

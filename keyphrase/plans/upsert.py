@@ -93,5 +93,4 @@ def upsert_phrase_counts(spark: SparkSession, tables_dir: str, cutoff: str = "20
     if current_version(spark, table) is None:
         create_counts_table(rows.filter(before), table)
     merge_counts(rows.filter(~before), table)
-    merge_counts(rows.filter(~before), table)
     return load_counts(spark, table)

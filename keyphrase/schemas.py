@@ -34,6 +34,7 @@ PASSAGES = _struct(
     ("received_at", TimestampType()),
     ("text", StringType()),
 )
+SERIAL_PASSAGES = _struct(("passage_id", LongType()), ("decade", StringType()), ("text", StringType()))
 DOCUMENTS = _struct(
     ("doc_id", LongType()),
     ("text", StringType()),
@@ -57,6 +58,7 @@ INPUT_TABLES = {
     "feature_lines": FEATURE_LINES,
     "total_lines": TOTAL_LINES,
     "passages": PASSAGES,
+    "serial_passages": SERIAL_PASSAGES,
     "documents": DOCUMENTS,
     "stop_terms": STOP_TERMS,
     "phrase_judgments": PHRASE_JUDGMENTS,

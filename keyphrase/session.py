@@ -56,16 +56,11 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer partitions than cores.
+def spread_scan(table: DataFrame) -> DataFrame:
+    """Spread a table just read over the cluster when its files give fewer tasks than cores.
 
-    A handful of large row groups would leave most cores idle during tokenising. On a big
-    input with many files the scan already has enough partitions and nothing changes.
+    A handful of large row groups would leave most cores idle during tokenising. Only the layout
+    changes, never the rows. Call it on a plain scan, whose partitions are known without a job.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

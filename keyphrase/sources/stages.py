@@ -56,10 +56,3 @@ def save_and_load(df: DataFrame, path: str, stage: str | None = None) -> DataFra
     """Materialise ``df`` at ``path`` and continue from the saved copy (cuts lineage)."""
     save(df, path)
     return load(df.sparkSession, path, stage)
-
-
-def load_or_build(spark: SparkSession, path: str, build, stage: str | None = None) -> tuple[DataFrame, bool]:
-    """Reuse a complete stage table, or build and save it. Returns (table, reused)."""
-    if is_complete(spark, path):
-        return load(spark, path, stage), True
-    return save_and_load(build(), path, stage), False

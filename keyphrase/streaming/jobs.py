@@ -41,44 +41,38 @@ def _phrase_count_updates(lines: DataFrame, foreground: str) -> DataFrame:
     ).select("phrase", F.col("phrase").contains(" ").alias("is_bigram"), "bg_count", "fg_count")
 
 
-def run_phrase_count_stream(spark: SparkSession, tables_dir: str, state_dir: str, foreground: str = DEFAULT_FOREGROUND) -> str:
-    """Keep phrase counts, corpus totals and scores up to date as count files arrive.
-
-    After every micro-batch the totals and scores are rebuilt from the current counts (every
-    score depends on the global totals, so all of them change together).
-    """
+def run_phrase_count_stream(spark: SparkSession, tables_dir: str, state_dir: str, foreground: str = DEFAULT_FOREGROUND) -> DataFrame:
+    """Bring the phrase counts kept below ``state_dir`` up to date with all count files there are."""
     use_rocksdb_state(spark)
     counts_path = f"{state_dir}/phrase_counts"
-
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
-        counts = current_rows(spark, counts_path, ["phrase"])
-        stats = corpus_stats(counts).coalesce(1)
-        stages.save(stats, f"{state_dir}/corpus_stats")
-        totals = corpus_stats_values(stages.load(spark, f"{state_dir}/corpus_stats", "corpus_stats"))
-        stages.save(score_features(bigram_features(counts), totals), f"{state_dir}/phrase_scores")
-
     updates = _phrase_count_updates(count_line_stream(spark, tables_dir), foreground)
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(counts_path, refresh))
+    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(counts_path))
     run_to_end(writer, f"{state_dir}/_checkpoint")
-    return state_dir
+    return current_rows(spark, counts_path, ["phrase"])
 
 
 def stream_phrase_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Phrase counts kept up to date while count files arrive, each line counted once."""
-    state_dir = run_phrase_count_stream(spark, tables_dir, state_dir or new_scratch_dir(spark, "stream_counts"))
-    return current_rows(spark, f"{state_dir}/phrase_counts", ["phrase"])
+    return run_phrase_count_stream(spark, tables_dir, state_dir or new_scratch_dir(spark, "stream_counts"))
 
 
 def stream_corpus_stats(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The six corpus totals kept up to date while count files arrive."""
-    state_dir = run_phrase_count_stream(spark, tables_dir, state_dir or new_scratch_dir(spark, "stream_stats"))
-    return stages.load(spark, f"{state_dir}/corpus_stats", "corpus_stats")
+    state_dir = state_dir or new_scratch_dir(spark, "stream_stats")
+    stats = corpus_stats(run_phrase_count_stream(spark, tables_dir, state_dir)).coalesce(1)
+    return stages.save_and_load(stats, f"{state_dir}/corpus_stats", "corpus_stats")
 
 
 def stream_rescore_phrases(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The 1960 key-phrase scores of every bigram, kept up to date as count files arrive."""
-    state_dir = run_phrase_count_stream(spark, tables_dir, state_dir or new_scratch_dir(spark, "stream_scores"))
-    return stages.load(spark, f"{state_dir}/phrase_scores", "phrase_scores")
+    """The 1960 key-phrase scores of every bigram, kept up to date as count files arrive.
+
+    Every score depends on the corpus totals, so all change together: they are computed once a
+    run, after the counts have taken in every new file.
+    """
+    state_dir = state_dir or new_scratch_dir(spark, "stream_scores")
+    counts = stages.save_and_load(run_phrase_count_stream(spark, tables_dir, state_dir), f"{state_dir}/current_counts", "phrase_counts")
+    scores = score_features(bigram_features(counts), corpus_stats_values(corpus_stats(counts)))
+    return stages.save_and_load(scores, f"{state_dir}/phrase_scores", "phrase_scores")
 
 
 def stream_quarantine_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -136,6 +130,7 @@ def stream_daily_passage_bigrams(spark: SparkSession, tables_dir: str, state_dir
     Counts per (day, bigram) are kept by the stream; a late passage updates its own day.
     The per-day top ten is read from that table.
     """
+    use_rocksdb_state(spark)
     state_dir = state_dir or new_scratch_dir(spark, "stream_daily")
     passages = table_stream(spark, tables_dir, "passages").filter(F.col("text").isNotNull())
     pairs = passages.select(F.window("received_at", "1 day").start.alias("window_start"), F.explode(text_bigrams("text")).alias("phrase"))

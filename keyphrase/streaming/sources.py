@@ -11,8 +11,11 @@ from keyphrase.schemas import INPUT_TABLES
 from keyphrase.sources.count_lines import COUNT_SOURCES
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of one table: ``{tables_dir}/{name}.parquet``, a file or a folder, and later ones named alike."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of one table: ``{tables_dir}/{name}.parquet``, a file or a folder, and later ones named alike.
+
+    A batch takes up to ``files_per_trigger`` new files, so catching up costs few batches.
+    """
     return (
         spark.readStream.schema(INPUT_TABLES[name])
         .option("maxFilesPerTrigger", files_per_trigger)
