@@ -1,10 +1,10 @@
-"""Confidence intervals of the phrase scores by a Poisson bootstrap over count lines.
+"""Confidence intervals of the phrase scores by a Poisson bootstrap over count files.
 
-Each line gets, for every replicate b, an independent Poisson(1) weight drawn from a hash of
-the line's identity, the replicate number and a seed, so the resample is deterministic,
-needs no shuffle of its own and is the same after a task retry. The replicates' weighted
-sums are extra aggregate columns of the one per-phrase aggregation (no rows are copied),
-the word lookups join once, and each phrase's B scores are computed and sorted as an array.
+For every replicate each file gets an independent Poisson(1) weight, drawn from a hash of the
+file's identity, the replicate number and a seed: the resample is the same after a task retry.
+Counts are summed per phrase and file first, so a phrase that fills much of the input sends one
+row per file on to the weighted sums. A phrase whose files all draw 0 counts as unused in that
+replicate; the vocabulary sizes stay those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -21,101 +21,72 @@ from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases, fo
 
 # P(K <= k) for K ~ Poisson(1), k = 0..11: e^-1 * sum_{j<=k} 1/j!
 POISSON_1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
+MASK = (1 << 53) - 1
 
 
-def poisson_weight(uniform: Column) -> Column:
-    """A Poisson(1) draw by inverting the distribution function at ``uniform`` in [0, 1)."""
-    out = F.lit(len(POISSON_1_CDF))
-    for k in reversed(range(len(POISSON_1_CDF))):
-        out = F.when(uniform < F.lit(POISSON_1_CDF[k]), F.lit(k)).otherwise(out)
-    return out
-
-
-def unit_uniform(*cols: Column) -> Column:
-    """A uniform number in [0, 1) from a 64-bit hash of ``cols``."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+def poisson_weights(identity: Sequence[str], replicates: int, seed: int) -> Column:
+    """An array with one Poisson(1) draw per replicate, fixed by the ``identity`` columns."""
+    numbers = F.sequence(F.lit(1), F.lit(replicates))
+    uniform = F.transform(numbers, lambda b: F.xxhash64(*identity, b, F.lit(seed)).bitwiseAND(F.lit(MASK)) / float(MASK + 1))
+    return F.transform(uniform, lambda u: F.size(F.filter(F.lit(POISSON_1_CDF), lambda p: p <= u)))
 
 
 def bootstrap_scores(
     rows: DataFrame,
-    identity: Sequence[str],
-    replicates: int = 20,
+    identity: Sequence[str] = ("source", "shard"),
+    replicates: int = 100,
     seed: int = 17,
     level: float = 0.95,
     foreground: str = DEFAULT_FOREGROUND,
 ) -> DataFrame:
     """``phrase, score, ci_low, ci_high, replicates``: bootstrap interval of each bigram's score.
 
-    ``rows`` are parsed count rows; ``identity`` names the columns that identify a line.
-    A phrase whose lines all draw weight 0 is absent from that replicate and gets no score
-    there; ``replicates`` counts the replicates that scored it.
+    ``rows`` are parsed count rows; ``identity`` names the columns that identify a file.
+    ``replicates`` counts those that gave the phrase a score.
     """
-    kept = drop_stop_phrases(rows, DEFAULT_STOP_WORDS)
     fg = foreground_flag(foreground)
-    ident = [F.col(c) for c in identity]
-    weights = [poisson_weight(unit_uniform(*ident, F.lit(b), F.lit(seed))) for b in range(replicates)]
-    aggs = [
-        F.sum(F.when(fg, F.col("n")).otherwise(0)).cast("bigint").alias("fg0"),
-        F.sum(F.when(~fg, F.col("n")).otherwise(0)).cast("bigint").alias("bg0"),
-        F.array(*[F.sum(F.when(fg, F.col("n") * w).otherwise(0)).cast("bigint") for w in weights]).alias("fgs"),
-        F.array(*[F.sum(F.when(~fg, F.col("n") * w).otherwise(0)).cast("bigint") for w in weights]).alias("bgs"),
-        F.array(*[F.max(w) > 0 for w in weights]).alias("present"),
-    ]
-    counts = kept.groupBy("phrase").agg(*aggs).withColumn("is_bigram", is_bigram("phrase")).checkpoint(eager=True)
+    by_file = drop_stop_phrases(rows, DEFAULT_STOP_WORDS).groupBy("phrase", *identity).agg(
+        F.sum(F.when(fg, F.col("n")).otherwise(0)).alias("fg"), F.sum(F.when(~fg, F.col("n")).otherwise(0)).alias("bg")
+    )
+    drawn = by_file.withColumn("w", F.concat(F.array(F.lit(1)), poisson_weights(identity, replicates, seed)))
+    # place 0 holds the plain counts, the others one replicate each
+    places = range(replicates + 1)
+    sums = {side: F.array(*[F.sum(F.col(side).cast("double") * F.col("w")[b]) for b in places]) for side in ("fg", "bg")}
+    counts = drawn.groupBy("phrase").agg(*[s.alias(side) for side, s in sums.items()])
+    counts = counts.withColumn("is_bigram", is_bigram("phrase")).checkpoint(eager=True)
 
     big = F.col("is_bigram")
-    idx = range(replicates)
-    tot = counts.agg(
-        F.coalesce(F.sum(F.when(big, F.col("fg0"))), F.lit(0)).alias("tfb"),
-        F.coalesce(F.sum(F.when(big, F.col("bg0"))), F.lit(0)).alias("tbb"),
-        F.coalesce(F.sum(F.when(~big, F.col("fg0"))), F.lit(0)).alias("tfu"),
-        F.count_if(big).alias("ub"), F.count_if(~big).alias("uu"),
-        *[F.coalesce(F.sum(F.when(big, F.col("fgs")[b])), F.lit(0)).alias(f"tfb{b}") for b in idx],
-        *[F.coalesce(F.sum(F.when(big, F.col("bgs")[b])), F.lit(0)).alias(f"tbb{b}") for b in idx],
-        *[F.coalesce(F.sum(F.when(~big, F.col("fgs")[b])), F.lit(0)).alias(f"tfu{b}") for b in idx],
-        *[F.count_if(big & F.col("present")[b]).alias(f"ub{b}") for b in idx],
-        *[F.count_if(~big & F.col("present")[b]).alias(f"uu{b}") for b in idx],
-    ).collect()[0]
-
-    def lit_array(prefix: str) -> Column:
-        return F.array(*[F.lit(tot[f"{prefix}{b}"]).cast("bigint") for b in idx])
-
-    unigrams = counts.filter(~big)
-    ux = unigrams.select(F.col("phrase").alias("x"), F.col("fg0").alias("fg_x0"), F.col("fgs").alias("fg_xs"))
-    uy = unigrams.select(F.col("phrase").alias("y"), F.col("fg0").alias("fg_y0"), F.col("fgs").alias("fg_ys"))
-    bigrams = counts.filter(big).select("phrase", first_word("phrase").alias("x"), second_word("phrase").alias("y"), "fg0", "bg0", "fgs", "bgs", "present")
-    joined = bigrams.join(ux, "x", "left").join(uy, "y", "left")
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), replicates)
-
-    def score_of(fg_xy, fg_x, fg_y, bg_xy, t) -> Column:
-        lp_fg = S.log_p_fg(fg_xy, t)
-        return S.phraseness(lp_fg, S.log_p_indep(fg_x, fg_y, t)) + S.informativeness(lp_fg, S.log_p_bg(bg_xy, t))
-
-    point_totals = {
-        "total_fg_bigrams": F.lit(tot["tfb"]), "unique_fg_bigrams": F.lit(tot["ub"]),
-        "total_bg_bigrams": F.lit(tot["tbb"]), "unique_bg_bigrams": F.lit(tot["ub"]),
-        "total_fg_unigrams": F.lit(tot["tfu"]), "unique_fg_unigrams": F.lit(tot["uu"]),
+
+    def total(side: str, kind: Column) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.when(kind, F.col(side)[b])), F.lit(0.0)) for b in places])
+
+    totals = counts.agg(
+        total("fg", big).alias("total_fg_bigrams"), total("bg", big).alias("total_bg_bigrams"),
+        total("fg", ~big).alias("total_fg_unigrams"), F.count_if(big).alias("bigrams"), F.count_if(~big).alias("unigrams"),
+    ).first()
+    sizes = {
+        "unique_fg_bigrams": F.lit(totals["bigrams"]), "unique_bg_bigrams": F.lit(totals["bigrams"]),
+        "unique_fg_unigrams": F.lit(totals["unigrams"]),
     }
-    point = score_of(F.col("fg0"), F.coalesce("fg_x0", F.lit(0)), F.coalesce("fg_y0", F.lit(0)), F.col("bg0"), point_totals)
-    arrays = {"tfb": lit_array("tfb"), "tbb": lit_array("tbb"), "tfu": lit_array("tfu"), "ub": lit_array("ub"), "uu": lit_array("uu")}
-    fgx, fgy = F.coalesce("fg_xs", zeros), F.coalesce("fg_ys", zeros)
-
-    def replicate_score(b: Column) -> Column:
-        t = {
-            "total_fg_bigrams": arrays["tfb"][b], "unique_fg_bigrams": arrays["ub"][b],
-            "total_bg_bigrams": arrays["tbb"][b], "unique_bg_bigrams": arrays["ub"][b],
-            "total_fg_unigrams": arrays["tfu"][b], "unique_fg_unigrams": arrays["uu"][b],
-        }
-        s = score_of(F.col("fgs")[b], fgx[b], fgy[b], F.col("bgs")[b], t)
-        return F.when(F.col("present")[b], s)
-
-    per_rep = F.array_sort(F.filter(F.transform(F.sequence(F.lit(0), F.lit(replicates - 1)), replicate_score), lambda v: v.isNotNull()))
-    alpha = (1.0 - level) / 2.0
-    out = joined.select("phrase", point.alias("score"), per_rep.alias("_reps"))
-    m = F.size("_reps")
-    lo = F.element_at("_reps", F.greatest(F.lit(1), F.ceil(m * alpha).cast("int")))
-    hi = F.element_at("_reps", F.greatest(F.lit(1), F.ceil(m * (1.0 - alpha)).cast("int")))
-    return out.select(
-        "phrase", "score",
-        F.when(m > 0, lo).alias("ci_low"), F.when(m > 0, hi).alias("ci_high"), m.cast("int").alias("replicates"),
-    )
+    summed = {name: F.lit(totals[name]) for name in ("total_fg_bigrams", "total_bg_bigrams", "total_fg_unigrams")}
+
+    unigrams = counts.where(~big)
+    bigrams = counts.where(big).select("phrase", first_word("phrase").alias("x"), second_word("phrase").alias("y"), "fg", "bg")
+    joined = bigrams.join(unigrams.select(F.col("phrase").alias("x"), F.col("fg").alias("fg_x")), "x", "left")
+    joined = joined.join(unigrams.select(F.col("phrase").alias("y"), F.col("fg").alias("fg_y")), "y", "left")
+
+    def score(b: Column) -> Column:
+        t = sizes | {name: values[b] for name, values in summed.items()}
+        lp_fg = S.log_p_fg(F.col("fg")[b], t)
+        words = [F.coalesce(F.col(name)[b], F.lit(0.0)) for name in ("fg_x", "fg_y")]
+        return S.phraseness(lp_fg, S.log_p_indep(*words, t)) + S.informativeness(lp_fg, S.log_p_bg(F.col("bg")[b], t))
+
+    scored = joined.select("phrase", F.transform(F.sequence(F.lit(0), F.lit(replicates)), score).alias("all"))
+    drawn_scores = F.array_sort(F.filter(F.slice("all", 2, replicates), lambda s: s.isNotNull()))
+    ranked = scored.select("phrase", F.col("all")[0].alias("score"), drawn_scores.alias("drawn"))
+    n, tail = F.size("drawn"), (1.0 - level) / 2.0
+
+    def bound(share: float) -> Column:
+        return F.get("drawn", F.greatest(F.lit(1), F.ceil(n * share).cast("int")) - 1)
+
+    return ranked.select("phrase", "score", bound(tail).alias("ci_low"), bound(1.0 - tail).alias("ci_high"), n.alias("replicates"))

@@ -3,19 +3,17 @@
 ``rank_rows`` numbers rows 1..N in a global order without pulling the table into one task:
 a range-partitioned sort, a count per sorted partition (one small row each), and the running
 offsets joined back. ``dominated_counts`` counts, per row, the rows of its group with a greater
-key and a smaller value; it runs on small per-file metadata tables.
+key and a smaller value, over a grid of equal blocks.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
@@ -47,41 +45,42 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")).drop("_part", "_pos", "_offset")
 
 
-def _dominated(pdf: pd.DataFrame, key: str, value: str, out: str) -> pd.DataFrame:
-    # Walk rows from the greatest key down; a Fenwick tree over value ranks counts the rows
-    # already seen (greater keys) whose value is strictly smaller.
-    pdf = pdf.sort_values(key, ascending=False, kind="mergesort").reset_index(drop=True)
-    values = pdf[value].to_numpy()
-    ranks = np.searchsorted(np.unique(values), values)  # 0-based dense rank of each value
-    tree = np.zeros(len(values) + 1, dtype=np.int64)
-    counts = np.zeros(len(values), dtype=np.int64)
-    for i, r in enumerate(ranks):
-        j, total = int(r), 0  # strictly smaller ranks: positions 1..r
-        while j > 0:
-            total += tree[j]
-            j -= j & -j
-        counts[i] = total
-        j = int(r) + 1
-        while j < len(tree):
-            tree[j] += 1
-            j += j & -j
-    pdf[out] = counts
-    return pdf
-
-
-def dominated_counts(df: DataFrame, group: str, key: str, value: str, out: str) -> DataFrame:
-    """Per row: rows of the same ``group`` with a byte-greater ``key`` and a smaller ``value``.
+def _pairs_in_block(key: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        keys, values = block[key].to_numpy(), block["_b"].to_numpy()
+        ahead = ((keys > keys[:, None]) & (values < values[:, None])).sum(axis=1)
+        return pd.DataFrame({"_a": block["_a"], "n": ahead})
 
-    Keys must be unique within a group. Rows are grouped per ``group`` and counted in one
-    O(n log n) pass each; meant for metadata such as one row per file.
-    """
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.LongType(), False)])
-    binary_key = "_key_bytes"
-    keyed = df.withColumn(binary_key, F.hex(F.encode(F.col(key), "UTF-8")))
-    keyed_schema = T.StructType(keyed.schema.fields + [T.StructField(out, T.LongType(), False)])
+    return count
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _dominated(pdf, binary_key, value, out)
 
-    result = keyed.groupBy(group).applyInPandas(apply, keyed_schema)
-    return result.select(*[f.name for f in schema.fields])
+def dominated_counts(df: DataFrame, group: str, key: str, value: str, out: str, block_rows: int = 4_000) -> DataFrame:
+    """Per row: rows of the same ``group`` with a byte-greater ``key`` and a smaller ``value``.
+
+    Keys must be unique within a group; a row whose key or value is null counts 0 and is not counted.
+    Rows are numbered by key and by value, both within the order of groups, and cut into blocks of
+    ``block_rows`` numbers. Whole cells of the grid of blocks are added up by running sums; single
+    rows are compared only with those in the same block, so no task depends on a group's size.
+    """
+    spark = df.sparkSession
+    by_key = rank_rows(df, [F.col(group).asc(), F.col(key).asc()], "_a")
+    # among equal values the greater key comes later, so that it is not counted
+    placed = rank_rows(by_key, [F.col(group).asc(), F.col(value).asc_nulls_last(), F.col(key).asc()], "_b")
+    placed = placed.withColumns({"_p": F.floor((F.col("_a") - 1) / block_rows), "_q": F.floor((F.col("_b") - 1) / block_rows)})
+    blocks = -(-placed.count() // block_rows)
+
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))
+    grid = spark.range(blocks).select(F.col("id").alias("_p"), F.explode(numbers).alias("_q"))
+    cells = grid.join(placed.groupBy("_p", "_q").agg(F.count(F.lit(1)).alias("rows")), ["_p", "_q"], "left")
+    smaller = Window.partitionBy("_p").orderBy("_q").rowsBetween(Window.unboundedPreceding, -1)
+    greater = Window.partitionBy("_q").orderBy(F.col("_p").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("smaller", F.sum("rows").over(smaller)).withColumn("n", F.sum("smaller").over(greater))
+
+    found = placed.join(cells.select("_p", "_q", "n"), ["_p", "_q"]).select("_a", "n")
+    for block, compared in (("_p", "_a"), ("_q", "_p")):
+        columns = dict.fromkeys((block, compared, "_a", "_b"))
+        found = found.unionByName(placed.select(*columns).groupBy(block).applyInPandas(_pairs_in_block(compared), "_a bigint, n bigint"))
+    sums = found.groupBy("_a").agg(F.sum("n").alias("n"))
+    usable = F.col(key).isNotNull() & F.col(value).isNotNull()
+    counted = F.when(usable, F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint")
+    return placed.join(sums, "_a").select(*df.columns, counted.alias(out))

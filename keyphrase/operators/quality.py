@@ -1,52 +1,42 @@
 """A learned phrase-quality score from human judgments.
 
-Logistic regression (Spark ML) on the judged phrases, with phraseness, informativeness and
-the log counts as features. The fitted weights are a handful of numbers, so applying them
-to every bigram is a narrow projection with a built-in sigmoid, no model call per row.
+Logistic regression (Spark ML) on the judged phrases. Raw scores are tiny and heavy-tailed, so
+each feature is the phrase's standing: the share of judged phrases it reaches or passes. The fitted
+model is a few rows of numbers and is applied to every bigram by built-in functions.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ("phraseness", "informativeness", "log_fg_xy", "log_bg_xy")
+FEATURES = ("score", "phraseness", "informativeness")
+STEPS = 100
 
 
-def quality_features(scores: DataFrame, features: DataFrame) -> DataFrame:
-    """Scores joined with the bigram counts, as the model's feature columns."""
-    joined = scores.join(features.select("phrase", "fg_xy", "bg_xy"), "phrase")
-    return joined.filter(F.col("phraseness").isNotNull() & F.col("informativeness").isNotNull()).select(
-        "phrase", "score", "phraseness", "informativeness",
-        F.log1p(F.col("fg_xy").cast("double")).alias("log_fg_xy"),
-        F.log1p(F.col("bg_xy").cast("double")).alias("log_bg_xy"),
-    )
+def standing(value: Column | str, cuts: list[float]) -> Column:
+    """Share of the ascending ``cuts`` that ``value`` reaches, from 0 to 1."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.size(F.filter(F.lit(cuts), lambda cut: cut <= value)) / len(cuts)
 
 
-def learn_weights(labelled: DataFrame, reg: float = 0.01) -> DataFrame:
-    """``feature, weight`` rows (plus ``intercept``) fitted on ``label`` of judged phrases."""
-    spark = labelled.sparkSession
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+def learn_weights(labelled: DataFrame, reg: float = 0.02) -> DataFrame:
+    """``feature, weight, cuts`` rows (plus ``intercept``) fitted on ``label`` of judged phrases."""
+    at = [i / STEPS for i in range(1, STEPS)]
+    cuts = labelled.agg(*[F.percentile_approx(name, at).alias(name) for name in FEATURES]).first()
+    placed = labelled.select("label", *[standing(name, cuts[name]).alias(name) for name in FEATURES])
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(placed)
     model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, standardization=True).fit(assembled)
-    rows = [(name, float(w)) for name, w in zip(FEATURES, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
-    return spark.createDataFrame(rows, "feature string, weight double")
+    rows = [(name, float(w), cuts[name]) for name, w in zip(FEATURES, model.coefficients.toArray())]
+    rows.append(("intercept", float(model.intercept), None))
+    return labelled.sparkSession.createDataFrame(rows, "feature string, weight double, cuts array<double>")
 
 
-def weights_dict(weights: DataFrame) -> dict[str, float]:
-    rows = weights.limit(len(FEATURES) + 2).collect()
-    return {r.feature: r.weight for r in rows}
-
-
-def predicted_acceptance(weights: dict[str, float]) -> Column:
-    """Sigmoid of the weighted features, as a column expression."""
-    z = F.lit(weights.get("intercept", 0.0))
-    for name in FEATURES:
-        z = z + F.lit(weights.get(name, 0.0)) * F.col(name)
+def predicted_acceptance(weights: DataFrame) -> Column:
+    """Probability that judges accept a phrase, from its scores and the rows of ``learn_weights``."""
+    z = F.lit(0.0)
+    for row in weights.collect():
+        z = z + row.weight * (standing(row.feature, row.cuts) if row.cuts else F.lit(1.0))
     return 1.0 / (1.0 + F.exp(-z))
-
-
-def empty_weights(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "feature string, weight double")

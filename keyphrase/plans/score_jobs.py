@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.operators import judgments as J
+from keyphrase.operators.bootstrap import bootstrap_scores
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases
 from keyphrase.operators.foregrounds import decade_labels, score_foregrounds
 from keyphrase.operators.ordering import rank_rows
@@ -177,9 +178,6 @@ def tune_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.best_threshold(scored_phrases(spark, tables_dir), labels)
 
 
-def bootstrap_score_intervals(spark: SparkSession, tables_dir: str, replicates: int = 20) -> DataFrame:
-    """Each 1960 phrase score with a 95% interval from a Poisson bootstrap of the count lines."""
-    from keyphrase.operators.bootstrap import bootstrap_scores
-
-    rows = parsed_rows(spark, tables_dir)
-    return bootstrap_scores(rows, ["source", "shard", "line_no", "written_at"], replicates=replicates)
+def bootstrap_score_intervals(spark: SparkSession, tables_dir: str, replicates: int = 100) -> DataFrame:
+    """Each 1960 phrase score with a 95% interval from a Poisson bootstrap of the count files."""
+    return bootstrap_scores(parsed_rows(spark, tables_dir), replicates=replicates)

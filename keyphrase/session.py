@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_dirs: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "keyphrase", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: AQE on, UTC time zone."""
@@ -53,7 +55,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the checkpoint root, for one run's stage tables."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _scratch_dirs.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folders that this process made, once their results are no longer needed.
+
+    Tables that jobs returned may read from these folders, so save what should stay first.
+    """
+    jvm = spark.sparkContext._jvm
+    while _scratch_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_scratch_dirs.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def spread_scan(table: DataFrame) -> DataFrame:
