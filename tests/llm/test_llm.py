@@ -190,6 +190,24 @@ def test_shared_passages_are_found(spark):
         assert abs(found[i].begin - begin) <= 8 and abs(found[i].end - end) <= 8 and 3 in found[i].others
 
 
+def test_two_passages_of_the_same_document_are_found(spark):
+    r = random.Random(6)
+    w = lambda n: ["".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    docs, planted = [], {}
+    for n in (60, 100):
+        for gap in range(10, 201, 10):
+            head, foot = w(n), w(n)
+            docs.append(" ".join(head + w(gap) + foot))
+            planted[len(docs)] = [(0, n), (n + gap, 2 * n + gap)]
+            docs.append(" ".join(head + w(gap) + foot))
+    found = {i: set() for i in planted}
+    for x in passage_dedup.shared_passages(table(spark, docs)).collect():
+        found[x.doc_id] |= set(range(x.begin, x.end))
+        assert x.n_equal >= 0.8 * x.n_words
+    for i, passages in planted.items():
+        assert all(len(found[i] & set(range(*p))) >= p[1] - p[0] - 8 for p in passages), i
+
+
 def test_chains_take_the_best_order():
     assert passage_dedup.chains([0, 5, 10, 15], [100, 105, 3, 115]) == [[0, 1, 3], [2]]
 
