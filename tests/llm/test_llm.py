@@ -208,6 +208,17 @@ def test_two_passages_of_the_same_document_are_found(spark):
         assert all(len(found[i] & set(range(*p))) >= p[1] - p[0] - 8 for p in passages), i
 
 
+def test_passages_made_of_common_phrases_are_found(spark):
+    r = random.Random(8)
+    w = lambda n: ["".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    passage = w(80)
+    docs = [" ".join(w(30) + passage[i : i + 14] + w(30)) for i in range(0, 80, 4)]
+    docs += [" ".join(w(n) + passage + w(20)) for n in (10, 25)]
+    found = passage_dedup.shared_passages(table(spark, docs)).collect()
+    assert [(x.doc_id, x.others) for x in found] == [(len(docs) - 1, [len(docs) - 2])]
+    assert abs(found[0].begin - 25) <= 8 and abs(found[0].end - 105) <= 8
+
+
 def test_chains_take_the_best_order():
     assert passage_dedup.chains([0, 5, 10, 15], [100, 105, 3, 115]) == [[0, 1, 3], [2]]
 
