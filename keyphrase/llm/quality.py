@@ -109,14 +109,24 @@ def adaptive_limits(measured: DataFrame, groups: list[str], least_docs: int, rea
 
     The usual range is the middle half of the group's values, at least as wide as the measure's
     tolerance; the limits lie ``reach`` ranges from the median. Groups of fewer than
-    ``least_docs`` documents use the merged sketch of all groups.
+    ``least_docs`` documents use the merged sketch of their language, the first of ``groups``; a
+    language with fewer has no limits, as those of other languages would reject its usual texts.
+    Where the language is null, symbols alone are held to what is usual in all languages.
     """
     own = saved(sketch(measured, groups), "quality-sketch")
     wanted = {"low": 0.25, "middle": 0.5, "high": 0.75}
-    merged = own.groupBy("measure", "bucket").agg(F.sum("n").alias("n"))
-    overall = quantiles(merged, [], wanted).select("measure", *(F.col(c).alias(f"all_{c}") for c in wanted))
-    rows = quantiles(own, groups, wanted).join(F.broadcast(overall), "measure")
-    low, middle, high = (F.when(F.col("n") >= least_docs, F.col(c)).otherwise(F.col(f"all_{c}")) for c in wanted)
+    language = F.col(groups[0])
+    merged = own.groupBy(language.alias("_lang"), F.col("measure").alias("_measure"), "bucket").agg(F.sum("n").alias("n"))
+    merged = quantiles(merged.withColumnRenamed("_measure", "measure"), ["_lang"], wanted)
+    merged = merged.select("_lang", F.col("measure").alias("_measure"), *(F.col(c).alias(f"lang_{c}") for c in ("n", *wanted)))
+    symbols = own.where("measure = 'symbol_share'").groupBy("measure", "bucket").agg(F.sum("n").alias("n"))
+    overall = quantiles(symbols, [], wanted).select("measure", *(F.col(c).alias(f"all_{c}") for c in wanted))
+    rows = quantiles(own, groups, wanted).join(F.broadcast(overall), "measure", "left")
+    rows = rows.join(merged, language.eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure")))
+    low, middle, high = (
+        F.when(F.col("n") >= least_docs, F.col(c)).when(F.col("lang_n") >= least_docs, F.col(f"lang_{c}")).when(language.isNull(), F.col(f"all_{c}"))
+        for c in wanted
+    )
     tolerance = F.element_at(F.create_map(*(F.lit(x) for pair in TOLERANCE.items() for x in pair)), F.col("measure"))
     spread = F.greatest(high - low, tolerance)
     limits = F.struct((middle - reach * spread).alias("least"), (middle + reach * spread).alias("most"))

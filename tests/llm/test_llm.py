@@ -126,6 +126,16 @@ def test_quality_measures_and_limits(spark, texts):
     assert not any(rows[i].kept for i in range(start + len(good), len(every)))
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    r = random.Random(9)
+    text = lambda size: " ".join("".join(r.choice("กขคงจชซญดต") for _ in range(size)) for _ in range(60))
+    rows = [("en", "web", text(5))] * 400 + [("th", "web", text(30))] * 120 + [("th", "blog", text(30))] * 5 + [("ja", "blog", text(30))] * 5
+    rows += [("th", "blog", text(90))]
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    kept = {x.doc_id for x in quality.judge(saved(quality.measure(docs), "measured")).where("kept").collect()}
+    assert kept == set(range(len(rows) - 1))
+
+
 def test_exact_groups_equal_grouping_by_text(spark, texts):
     every = [*texts, *("copy of this" + " " * (i % 3) for i in range(50))]
     docs = table(spark, every)
