@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keyphrase.llm.storage import saved
 
 FEATURES = ("terms", "stems", "density", "quoted")
+NEAR = {"misspelled": "terms", "misspelled stem": "stems"}
 MISSPELLED = 0.8  # of a hit; labelled texts hold too few misspelled terms to learn it
 EDGES = ".,;:!?\"'()[]{}<>|“”„«»‘’#*$%&"
 QUOTES = "\"“”„«»‘’"
@@ -40,10 +41,14 @@ class Term:
 
 
 class LexiconAutomaton:
-    """Finds words within one edit of a term, and words that begin with a stem."""
+    """Finds words within one edit of a term, and words that begin within one edit of a stem.
+
+    Neither ``ordinary`` words nor others that begin like them count as misspelled.
+    """
 
     def __init__(self, terms: tuple[Term, ...], ordinary: frozenset[str] = frozenset(), edits: int = 1, max_states: int = 200_000):
         self.edits, self.max_states, self.ordinary = edits, max_states, ordinary
+        self.starts = frozenset(w[:n] for w in ordinary for n in range(1, len(w) + 1))
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         self.allowed: dict[int, int] = {}
@@ -55,7 +60,7 @@ class LexiconAutomaton:
                     self.children.append({})
                 node = self.children[node][letter]
             self.ends[node] = "stems" if term.stem else "terms"
-            self.allowed[node] = edits if not term.stem and len(term.text) >= LEAST_STEM else 0
+            self.allowed[node] = edits if len(term.text) >= LEAST_STEM else 0
         self.reset()
 
     def reset(self) -> None:
@@ -95,24 +100,28 @@ class LexiconAutomaton:
         return number
 
     def match(self, word: str) -> str | None:
-        """``terms``, ``misspelled`` or ``stems`` for a word that hits the lexicon."""
+        """``terms``, ``stems`` or a key of ``NEAR`` for a word that hits the lexicon."""
         if word in self.known:
             return self.known[word]
         if len(self.known) > 500_000 or len(self.states) > self.max_states:
             self.reset()
-        state, found = 0, None
-        for letter in word:
+        state, found, near = 0, None, 0
+        for n, letter in enumerate(word, start=1):
             following = self.steps[state].get(letter)
             state = self.step(state, letter) if following is None else following
             if state < 0:
                 break
-            if any(edits == 0 and self.ends.get(node) == "stems" for node, edits in self.states[state].items()):
+            stems = [edits for node, edits in self.states[state].items() if self.ends.get(node) == "stems" and edits <= self.allowed[node]]
+            if 0 in stems:
                 found = "stems"
                 break
+            near = n if stems else near
         else:
-            hits = {edits for node, edits in self.states[state].items() if node in self.ends and edits <= self.allowed[node]}
+            hits = {edits for node, edits in self.states[state].items() if self.ends.get(node) == "terms" and edits <= self.allowed[node]}
             if hits and (0 in hits or word not in self.ordinary):
                 found = "terms" if 0 in hits else "misspelled"
+        if near and not found and word[:near] not in self.starts:
+            found = "misspelled stem"
         self.known[word] = found
         return found
 
@@ -134,7 +143,7 @@ def features(text: str, lexicon: LexiconAutomaton) -> list[float]:
         if word in hits:
             around = words[max(0, i - WINDOW) : i + WINDOW + 1]
             reported = marks[i] or not REPORTING.isdisjoint(around)
-            kind, worth = ("terms", MISSPELLED) if hits[word] == "misspelled" else (hits[word], 1)
+            kind, worth = (NEAR[hits[word]], MISSPELLED) if hits[word] in NEAR else (hits[word], 1)
             sums["quoted" if reported else kind] += worth
     sums["density"] = 100 * (sums["terms"] + sums["stems"]) / len(words)
     return [math.log1p(v) for v in sums.values()]
@@ -186,7 +195,7 @@ def ordinary_words(clean: DataFrame, terms: tuple[Term, ...]) -> frozenset[str]:
     def near(texts: pa.Array) -> pa.Array:
         lexicon = automaton(terms, frozenset())
         words = ({w.strip(EDGES) for w in (t.as_py() or "").lower().split()} for t in texts)
-        return pa.array([[w for w in ws if lexicon.match(w) == "misspelled"] for ws in words], pa.list_(pa.string()))
+        return pa.array([[w for w in ws if lexicon.match(w) in NEAR] for ws in words], pa.list_(pa.string()))
 
     return frozenset(r["word"] for r in clean.select(F.explode(near("text")).alias("word")).distinct().collect())
 

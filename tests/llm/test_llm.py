@@ -281,6 +281,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.learn_toxicity(docs, labels.limit(0)).terms == ()
 
 
+def test_misspelled_stems_are_found(spark):
+    r = random.Random(7)
+    clean = lambda: " ".join(r.choice(["river", "stone", "cloud", "walks", "under", "green"]) for _ in range(40))
+    forms = ["grobniks", "grobniking", "grobniked", "grobnikish"]  # a made-up insult
+    texts = [clean() + (f" you {r.choice(forms)} {r.choice(forms)}" if i % 3 == 0 else "") for i in range(240)]
+    docs = table(spark, [*texts, clean() + " you grobbniks gronikish", clean() + " grounds"])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert any(t.stem for t in model.terms)
+    rows = {x.doc_id: x.predicted for x in toxicity.score_toxicity(docs, model).collect()}
+    assert (rows[240], rows[241]) == (1, 0)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = jobs.documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
