@@ -31,6 +31,9 @@ TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 CUES = frozenset("at dot com org net tel phone call fax mobile card visa ip host server version page isbn order id".split())
 REACH = 40  # characters decoded on either side of a carrier
 PASSAGES_AT_ONCE = 2_000
+MOST_TOKENS = 500  # decoded as one piece; longer passages are decoded in overlapping windows
+OVERLAP = 100
+BLURRED = 8  # tokens at a window's cut edge whose labels lack context
 
 Span = tuple[int, int, str]
 
@@ -191,7 +194,7 @@ def example_rows(n: int = 500, seed: int = 5) -> list[tuple[str, list[Span]]]:
     w = lambda: "".join(r.choice("aeioubdlmnrst") for _ in range(r.randint(2, 9)))
     byte = lambda: str(r.randint(0, 255))
     private = {
-        "email": [lambda: f"{w()}.{d(2)}@{w()}.{w()}.com", lambda: f"{w()}@{w()}.org", lambda: f"{w()} [at] {w()} [dot] com", lambda: f"{w()}(at){w()}(dot)org", lambda: f"{w()} @ {w()} . com", lambda: f"{w()}{d(2)} at {w()} dot com"],
+        "email": [lambda: f"{w()}.{d(2)}@{w()}.{w()}.com", lambda: f"{w()}@{w()}.org", lambda: f"{w()} [at] {w()} [dot] com", lambda: f"{w()}(at){w()}(dot)org", lambda: f"{w()} @ {w()} . com", lambda: f"{w()}{d(2)} at {w()} dot com",],
         "ip": [lambda: ".".join(byte() for _ in range(4))],
         "card": [lambda: d(16), lambda: " ".join(d(4) for _ in range(4)), lambda: "-".join(d(4) for _ in range(4)), lambda: f"{d(4)} {d(6)} {d(5)}"],
         "phone": [lambda: f"({d(3)}) {d(3)}-{d(4)}", lambda: f"{d(3)}-{d(3)}-{d(4)}", lambda: f"+{d(1)} ({d(3)}) {d(3)}-{d(4)}", lambda: f"+{d(2)} {d(2)} {d(4)} {d(4)}", lambda: f"{d(3)}.{d(3)}.{d(4)}", lambda: f"1-{d(3)}-{d(3)}-{d(4)}"],
@@ -207,15 +210,15 @@ def example_rows(n: int = 500, seed: int = 5) -> list[tuple[str, list[Span]]]:
     for _ in range(n):
         text, spans = "", []
         for _ in range(r.randint(1, 3)):
-            text += " ".join(w() for _ in range(r.randint(0, 4))) + r.choice([" ", " ", ", ", ". ", ": ", " | "])
+            text += " ".join(w() for _ in range(r.randint(0, 4))) + r.choice([" ", " ", ", ", ". ", ": ", " | ", "\n"])
             if r.random() < 0.5:
                 kind = r.choice(KINDS)
                 value = r.choice(private[kind])()
                 spans.append((len(text), len(text) + len(value), kind))
             else:
                 value = r.choice(harmless)()
-            text += value + r.choice(["", "", ".", ",", "!!", "###", ")"]) + " "
-        rows.append((text + w(), spans))
+            text += value + r.choice(["", "", ".", ",", ";", "!!", "###", ")"]) + r.choice([" ", " ", "\n"])
+        rows.append((text + w() if r.random() < 0.8 else text.rstrip(), spans))
     return rows
 
 
@@ -254,31 +257,43 @@ def passages(text: str) -> list[tuple[int, int]]:
 
 def decoded_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the field finds in each text."""
-    found: list[list[Span]] = [[] for _ in texts]
+    found: list[list[tuple[int, int, str, float]]] = [[] for _ in texts]
     work = []
     for i, text in enumerate(texts):
         for begin, end in passages(text):
             tokens = [m.span() for m in TOKEN.finditer(text, begin, end)]
-            for k in range(0, len(tokens), 500):  # very long rows of numbers are cut
-                work.append((i, tokens[k : k + 500]))
+            for k in range(0, max(1, len(tokens) - OVERLAP), MOST_TOKENS - OVERLAP):
+                work.append((i, tokens[k : k + MOST_TOKENS], k > 0, k + MOST_TOKENS < len(tokens)))
     work.sort(key=lambda x: len(x[1]))
     for k in range(0, len(work), PASSAGES_AT_ONCE):
         part = work[k : k + PASSAGES_AT_ONCE]
-        shapes = [[shape(texts[i][a:b]) for a, b in tokens] for i, tokens in part]
-        for (i, tokens), labels in zip(part, tagger.decode(shapes)):
+        shapes = [[shape(texts[i][a:b]) for a, b in tokens] for i, tokens, _, _ in part]
+        for (i, tokens, cut_before, cut_after), row, labels in zip(part, shapes, tagger.decode(shapes)):
             t = 0
             while t < len(tokens):
                 name = LABELS[labels[t]]
                 first = t
                 t += 1
-                if name == "O":
+                if name == "O" or row[first] == "/":
                     continue
-                while t < len(tokens) and LABELS[labels[t]] == f"I-{name[2:]}":
+                while t < len(tokens) and LABELS[labels[t]] == f"I-{name[2:]}" and row[t] != "/":  # no span goes over a line break
                     t += 1
                 begin, end = tokens[first][0], tokens[t - 1][1]
-                if plausible(name[2:], texts[i][begin:end]):
-                    found[i].append((begin, end, name[2:]))
-    return found
+                inside = min(first if cut_before else np.inf, len(tokens) - t if cut_after else np.inf)
+                if inside >= BLURRED and plausible(name[2:], texts[i][begin:end]):
+                    found[i].append((begin, end, name[2:], inside))
+    return [deepest(spans) for spans in found]
+
+
+def deepest(spans: list[tuple[int, int, str, float]]) -> list[Span]:
+    """Of overlapping spans from two windows, the one farther from its window's cut edges."""
+    out: list[tuple[int, int, str, float]] = []
+    for span in sorted(spans):
+        if not out or span[0] >= out[-1][1]:
+            out.append(span)
+        elif span[3] > out[-1][3]:
+            out[-1] = span
+    return [s[:3] for s in out]
 
 
 def personal_spans(text: Column | str, tagger: Tagger | None = None) -> Column:

@@ -246,6 +246,15 @@ def test_personal_data_spans(spark):
     assert not any(last[i] for i in range(len(ODD_TEXTS)))
 
 
+def test_long_lists_of_numbers_lose_none():
+    r = random.Random(12)
+    d = lambda k: "".join(r.choice("0123456789") for _ in range(k))
+    numbers = [f"({d(3)}) {d(3)}-{d(4)}" for _ in range(600)]  # made-up phone numbers
+    text = "\n".join(["Call one of these:", *numbers])
+    found = personal_data.decoded_spans([text], personal_data.default_tagger())[0]
+    assert [text[a:b] for a, b, _ in found] == numbers
+
+
 def test_language_model_counts_and_held_out_score(spark, monkeypatch):
     r = random.Random(4)
     pairs = {"der": ["hausen", "zeiten"], "the": ["housing", "timing"], "la": ["maison", "saison"]}
