@@ -3,7 +3,7 @@
 Fixed patterns find the plain forms. A linear-chain conditional random field over word shapes
 adds forms they miss, such as phone numbers without a country code or spelled-out addresses. It is
 trained in numpy from a small labelled table and decoded by Viterbi, many passages at a time. Only
-passages around a digit, an "@" or its spelled-out form are decoded: every label but "outside" is
+passages around a digit, an "@" or a spelled-out address are decoded: every label but "outside" is
 ruled out elsewhere, so decoding the whole text would give the same spans.
 """
 
@@ -26,7 +26,7 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-CARRIER = re.compile(r"[0-9@]|[\[(]at[\])]", re.I)
+CARRIER = re.compile(r"[0-9@]|[\[(]at[\])]|(?<=\w\s)at\s+[\w-]+\s+dot\s+\w", re.I)
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 CUES = frozenset("at dot com org net tel phone call fax mobile card visa ip host server version page isbn order id".split())
 REACH = 40  # characters decoded on either side of a carrier
@@ -194,7 +194,7 @@ def example_rows(n: int = 500, seed: int = 5) -> list[tuple[str, list[Span]]]:
     w = lambda: "".join(r.choice("aeioubdlmnrst") for _ in range(r.randint(2, 9)))
     byte = lambda: str(r.randint(0, 255))
     private = {
-        "email": [lambda: f"{w()}.{d(2)}@{w()}.{w()}.com", lambda: f"{w()}@{w()}.org", lambda: f"{w()} [at] {w()} [dot] com", lambda: f"{w()}(at){w()}(dot)org", lambda: f"{w()} @ {w()} . com", lambda: f"{w()}{d(2)} at {w()} dot com",],
+        "email": [lambda: f"{w()}.{d(2)}@{w()}.{w()}.com", lambda: f"{w()}@{w()}.org", lambda: f"{w()} [at] {w()} [dot] com", lambda: f"{w()}(at){w()}(dot)org", lambda: f"{w()} @ {w()} . com", lambda: f"{w()}{d(2)} at {w()} dot com", lambda: f"{w()} at {w()} dot {r.choice(['com', 'org', 'net'])}"],
         "ip": [lambda: ".".join(byte() for _ in range(4))],
         "card": [lambda: d(16), lambda: " ".join(d(4) for _ in range(4)), lambda: "-".join(d(4) for _ in range(4)), lambda: f"{d(4)} {d(6)} {d(5)}"],
         "phone": [lambda: f"({d(3)}) {d(3)}-{d(4)}", lambda: f"{d(3)}-{d(3)}-{d(4)}", lambda: f"+{d(1)} ({d(3)}) {d(3)}-{d(4)}", lambda: f"+{d(2)} {d(2)} {d(4)} {d(4)}", lambda: f"{d(3)}.{d(3)}.{d(4)}", lambda: f"1-{d(3)}-{d(3)}-{d(4)}"],
@@ -204,7 +204,7 @@ def example_rows(n: int = 500, seed: int = 5) -> list[tuple[str, list[Span]]]:
         lambda: f"{d(2)}/{d(2)}/{d(4)}", lambda: f"${d(1)},{d(3)}.{d(2)}", lambda: f"{d(2)}:{d(2)}", lambda: f"{d(2)}:{d(2)}:{d(2)}", lambda: f"978-{d(1)}-{d(2)}-{d(6)}-{d(1)}",
         lambda: "0x" + "".join(r.choice("0123456789abcdef") for _ in range(r.randint(4, 20))), lambda: f'"{"".join(r.choice("0123456789abcdef") for _ in range(40))}"',
         lambda: f"#{d(5)}", lambda: d(r.randint(1, 14)), lambda: f"3.{d(6)}", lambda: f"{d(3)}-{d(3)}", lambda: f"{d(1)}-{d(1)}", lambda: f"{d(4)}-{d(4)}", lambda: f"{d(3)} {d(3)} {d(3)}",
-        lambda: f"{d(1)},{d(3)},{d(3)}", lambda: f"@{w()}", lambda: f"{d(2)}%", lambda: f"{w()}{d(2)}", lambda: f"{d(1)}. {w()}", lambda: f"pp. {d(3)}-{d(3)}", lambda: d(r.randint(20, 30)), lambda: f"{d(2)} at {w()}",
+        lambda: f"{d(1)},{d(3)},{d(3)}", lambda: f"@{w()}", lambda: f"{d(2)}%", lambda: f"{w()}{d(2)}", lambda: f"{d(1)}. {w()}", lambda: f"pp. {d(3)}-{d(3)}", lambda: d(r.randint(20, 30)), lambda: f"{d(2)} at {w()}", lambda: f"{w()} at {w()}",
     ]
     rows = []
     for _ in range(n):

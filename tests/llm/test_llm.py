@@ -255,6 +255,13 @@ def test_long_lists_of_numbers_lose_none():
     assert [text[a:b] for a, b, _ in found] == numbers
 
 
+def test_spelled_out_addresses_without_digits(spark):
+    # made-up addresses
+    docs = table(spark, ["Please write to anna at example dot org about it", "we met at noon and talked at length"])
+    found = {x.doc_id: x.personal_data for x in personal_data.find_personal_data(docs).collect()}
+    assert [(s.kind, s.begin, s.end) for s in found[0]] == [("email", 16, 39)] and not found[1]
+
+
 def test_language_model_counts_and_held_out_score(spark, monkeypatch):
     r = random.Random(4)
     pairs = {"der": ["hausen", "zeiten"], "the": ["housing", "timing"], "la": ["maison", "saison"]}
