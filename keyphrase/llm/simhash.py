@@ -136,27 +136,32 @@ def print_links(prints: DataFrame, radius: int) -> DataFrame:
     return sorted_rows.mapInArrow(lambda b: compare(b, radius), "a long, b long")
 
 
-def near_groups(docs: DataFrame, width: int = 3, radius: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """For every row: key, fingerprint (bigint) and component_id, the least key it is linked to.
-
-    Two texts are linked when their fingerprints differ in at most ``radius`` bits; links pass on.
-    Texts with equal fingerprints, empty ones too, are linked. Rows are never dropped.
-    """
-    slim = saved(docs.select(key, fingerprint(text, width).alias("fingerprint")), "simhash")
+def grouped_texts(docs: DataFrame, width: int, radius: int, text: str, key: str) -> DataFrame:
+    """The rows of :func:`near_groups` with ``text_hash``, which tells the texts of a repeated key apart."""
+    slim = saved(docs.select(key, fingerprint(text, width).alias("fingerprint"), F.xxhash64(text).alias("text_hash")), "simhash")
     firsts = saved(slim.groupBy("fingerprint").agg(F.min(key).alias("first")), "simhash")
     roots = connected_components(print_links(firsts.select("fingerprint"), radius))
     linked = firsts.join(roots, firsts["fingerprint"] == roots["node"], "left")
     linked = saved(linked.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "simhash")
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     named = linked.join(least, "root").select("fingerprint", "component_id")
-    return slim.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return slim.join(named, "fingerprint").select(key, "fingerprint", "component_id", "text_hash")
+
+
+def near_groups(docs: DataFrame, width: int = 3, radius: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """For every row: key, fingerprint (bigint) and component_id, the least key it is linked to.
+
+    Two texts are linked when their fingerprints differ in at most ``radius`` bits; links pass on.
+    Texts with equal fingerprints, empty ones too, are linked. Rows are never dropped.
+    """
+    return grouped_texts(docs, width, radius, text, key).drop("text_hash")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 3, radius: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents with one of each group of near-duplicates, the one with the least key.
 
-    All columns stay. Rows that repeat the kept key are dropped too.
+    All columns stay. Rows with the same key but other texts are judged one by one.
     """
-    groups = near_groups(docs, width, radius, text, key)
-    copies = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_copy"))
-    return docs.join(copies, F.col(key) == F.col("_copy"), "left_anti")
+    groups = grouped_texts(docs, width, radius, text, key)
+    copies = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_copy"), "text_hash")
+    return docs.join(copies, (F.col(key) == F.col("_copy")) & (F.xxhash64(docs[text]) == copies["text_hash"]), "left_anti")

@@ -184,6 +184,12 @@ def test_near_copies_of_odd_texts(spark, texts):
     assert simhash.drop_near_copies(docs).count() == len({x.component_id for x in rows.values()})
 
 
+def test_repeated_keys_keep_their_other_texts(spark):
+    first, second = "one text that two rows have in common", "something else was written over here yesterday"
+    docs = spark.createDataFrame([(1, first), (2, first), (2, second), (3, second)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_copies(docs).collect())) == [(1, first), (2, second)]
+
+
 def test_shared_passages_are_found(spark):
     r = random.Random(2)
     w = lambda n: ["".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
