@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyphrase.llm import bpe, exact_dedup, language_model, mixing, passage_dedup, personal_data, quality, simhash, token_counts, toxicity
+from keyphrase.llm import (
+    bpe, exact_dedup, fill_in_middle, language_model, mixing, passage_dedup, personal_data, quality, sentence_pieces, simhash, token_counts, toxicity,
+)
 from keyphrase.llm.storage import saved
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -118,3 +121,24 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold("doc_id", 3) != 1)
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of all documents rearranged to learn their middle; digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+    return fill_in_middle.restore_documents(moved).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        sha256_text(F.col("rearranged")).alias("output_sha256"), sha256_text(F.col("restored")).alias("restored_sha256"),
+    )
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document into sentence pieces and decode it again; its piece count and digests of both."""
+    path = tokenizer_file(PIECES, tokenizers)
+    coded = sentence_pieces.encode_documents(documents(spark, tables_dir).select("doc_id", "text"), path).drop("text")
+    return sentence_pieces.decode_documents(coded, path).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        sha256_text(F.array_join(F.col("piece_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        sha256_text(F.col("decoded")).alias("decoded_sha256"),
+    )
