@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_SIZE = 4_000_000
+BATCH_SIZE = 1_000_000
 BATCH_ROWS = 2_000
 
 

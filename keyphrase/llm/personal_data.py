@@ -63,10 +63,16 @@ def emails(text: str) -> list[Span]:
     return found
 
 
+def is_address(text: str) -> bool:
+    """Whether no number of a dotted address is above 255, however many zeros it begins with."""
+    numbers = [part.lstrip("0") for part in text.split(".")]
+    return all(len(n) < 4 and int(n or 0) <= 255 for n in numbers)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns by start, then kind; matches that fail their check are dropped."""
     found = emails(text)
-    found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split("."))]
+    found += [(*m.span(), "ip") for m in IP.finditer(text) if is_address(m.group())]
     for m in CARD.finditer(text):
         digits = only_digits(m.group())
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -231,7 +237,7 @@ def plausible(kind: str, text: str) -> bool:
     """Whether a decoded span has the digits or the parts that its kind needs."""
     n = len(only_digits(text))
     if kind == "ip":
-        return bool(IP.fullmatch(text)) and all(int(p) <= 255 for p in text.split("."))
+        return bool(IP.fullmatch(text)) and is_address(text)
     if kind == "email":
         return "@" in text or "at" in text.lower()
     return 15 <= n <= 16 if kind == "card" else 10 <= n <= 15

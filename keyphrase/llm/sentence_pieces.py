@@ -26,7 +26,8 @@ from keyphrase.llm.batches import add_columns, text_bytes
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
-TABLE_CHARS = 8_000_000
+TABLE_CHARS = 4_000_000
+SHORT = 64
 # Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 # What an unknown piece decodes to.
@@ -105,6 +106,28 @@ class PieceModel:
 
     def segment(self, word: str) -> list[int]:
         """Piece ids of one marked word: join the best neighbours, leftmost first, until none join."""
+        found = []
+        for part in self.join_short(word) if len(word) <= SHORT else self.join_long(word):
+            piece = self.ids.get(part)
+            found += [self.byte_ids[b] for b in part.encode()] if piece is None else [piece]
+        return found
+
+    def join_short(self, word: str) -> list[str]:
+        """Look through all neighbours before every join."""
+        parts, rank, none = list(word), self.ranks.get, len(self.sizes)
+        ranks = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], none)
+        return parts
+
+    def join_long(self, word: str) -> Iterator[str]:
+        """Keep the neighbours that can join in a heap."""
         parts, size = list(word), len(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         ranks = self.ranks
@@ -124,11 +147,7 @@ class PieceModel:
                     pair = parts[left] + parts[after[left]]
                     if pair in ranks:
                         heapq.heappush(waiting, (ranks[pair], left, pair))
-        found = []
-        for part in filter(None, parts):
-            piece = self.ids.get(part)
-            found += [self.byte_ids[b] for b in part.encode()] if piece is None else [piece]
-        return found
+        return filter(None, parts)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""

@@ -199,13 +199,18 @@ class PieceTransducer:
     def __init__(self, rules: MergeRules, max_states: int = MAX_STATES):
         self.rules, self.max_states = rules, max_states
         self.columns = np.full(256, -1, np.int64)
-        self.reset()
-
-    def reset(self) -> None:
-        start = ((0, -1, 0),)
-        self.states, self.numbers = [start], {start: 0}
-        self.columns[:] = -1
-        self.next = np.full((1024, 96), -1, np.int32)  # state * 512 + change + 256
+        self.next = np.empty((0, 96), np.int32)  # state * 512 + change + 256
+        self.states = [((0, -1, 0),)]
+        self.reset(np.zeros(1, np.int64))
+
+    def reset(self, used: np.ndarray) -> np.ndarray:
+        """Forget all states but the first and those in use; return the new numbers of the latter."""
+        places, order = np.unique(used, return_inverse=True)
+        kept = [self.states[i] for i in places]
+        self.states = list(dict.fromkeys([self.states[0], *kept]))
+        self.numbers = {state: i for i, state in enumerate(self.states)}
+        self.next = np.full((max(1024, 2 * len(self.states)), self.next.shape[1]), -1, np.int32)
+        return np.array([self.numbers[state] for state in kept], np.int64)[order]
 
     def add(self, state: int, byte: int) -> None:
         grown, best = [], None
@@ -241,8 +246,6 @@ class PieceTransducer:
 
         Chunks begin at piece starts, where the entry state is known, and advance side by side.
         """
-        if len(self.states) > self.max_states:
-            self.reset()
         self.column(data)
         borders = np.flatnonzero(starts)
         begin = np.unique(borders[np.searchsorted(borders, np.arange(0, borders[-1] + 1, chunk))])
@@ -263,6 +266,8 @@ class PieceTransducer:
                 step[missing] = self.next[state[missing], columns[at[missing]]]
             out[at] = (step & 511) - 256
             state = (step >> 9).astype(np.int64)
+            if len(self.states) > self.max_states:
+                state = self.reset(state)
         return out
 
 

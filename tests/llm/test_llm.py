@@ -86,6 +86,18 @@ def test_token_counts_survive_a_full_table():
     assert small.counts(data, starts).sum() == small.counts(data, starts).sum() == 3
 
 
+def test_token_counts_of_a_million_letters_in_bounded_memory():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = jobs.tokenizer_file(jobs.TOKENIZER)
+    with open(path, encoding="utf-8") as f:
+        transducer = token_counts.PieceTransducer(token_counts.MergeRules(token_counts.read_tokenizer(f.read())[0]), max_states=20_000)
+    text = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    data = np.frombuffer(text.encode(), np.uint8)
+    counts = transducer.counts(data, np.arange(len(data)) == 0)
+    assert len(transducer.states) <= 20_001 and len(transducer.next) <= 32_768
+    assert counts.sum() == len(tokenizers.Tokenizer.from_file(path).encode(text).ids)
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     r = random.Random(1)
     docs = table(spark, ["w " * r.randint(0, 40) for _ in range(900)] + [None, ""])
@@ -316,6 +328,22 @@ def test_misspelled_stems_are_found(spark):
     assert (rows[240], rows[241]) == (1, 0)
 
 
+def test_addresses_with_thousands_of_digits():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1 and 10.0.0.256"
+    assert personal_data.pattern_spans(text) == [(0, 5006, "ip")]
+    assert not personal_data.plausible("ip", "9" * 5000 + ".1.1.1")
+
+
+def test_pipeline_leaves_the_values_of_other_columns_alone(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["n_words", "size", "copies", "taken", "copy", "targets", "kept", "_rest", "_keep", "text_hash"]
+    docs = jobs.documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for _, stage in pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, "").collect()
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = jobs.documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -73,6 +73,8 @@ def test_pieces_survive_a_full_table(monkeypatch):
     expected = [part.tolist() for part in model.encode(["hello world", "world hello"])]
     monkeypatch.setattr(sentence_pieces, "TABLE_CHARS", 0)
     assert [part.tolist() for part in model.encode(["hello world", "world hello"])] == expected
+    for word in ("▁hello", "▁▁▁▁▁▁▁x", "▁日本語のテキスト", "▁unbelievably"):
+        assert model.join_short(word) == list(model.join_long(word))
     assert model.decode(*model.encode(["", "hello  world"])) == ["", "hello  world"]
 
 
