@@ -62,17 +62,22 @@ def drop_stop_phrases_by_table(counts: DataFrame, terms: DataFrame) -> DataFrame
     return counts.join(stopped, "phrase", "left_anti")
 
 
+def side_sums(foreground: str | Sequence[str] = DEFAULT_FOREGROUND) -> list[Column]:
+    """Aggregates ``bg_count`` and ``fg_count`` of count rows; an absent side is 0."""
+    fg = foreground_flag(foreground)
+    return [
+        F.sum(F.when(side, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(name) for name, side in (("bg_count", ~fg), ("fg_count", fg))
+    ]
+
+
 def phrase_counts(rows: DataFrame, foreground: str | Sequence[str] = DEFAULT_FOREGROUND) -> DataFrame:
     """Foreground and background sums per distinct phrase; an absent side is 0.
 
     Run the stop filter first. The aggregation combines map-side, so a phrase that holds a
     large share of all rows still sends one partial row per task through the shuffle.
     """
-    fg = foreground_flag(foreground)
-    return rows.groupBy("phrase").agg(
-        F.sum(F.when(~fg, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("bg_count"),
-        F.sum(F.when(fg, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("fg_count"),
-    ).select("phrase", is_bigram("phrase").alias("is_bigram"), "bg_count", "fg_count")
+    sums = rows.groupBy("phrase").agg(*side_sums(foreground))
+    return sums.select("phrase", is_bigram("phrase").alias("is_bigram"), "bg_count", "fg_count")
 
 
 def corpus_stats(counts: DataFrame) -> DataFrame:

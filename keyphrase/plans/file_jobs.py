@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyphrase.functions.words import DEFAULT_STOP_WORDS
 from keyphrase.plans.common import materialise
-from keyphrase.plans.pipeline import StageLayout, run_pipeline, score_saved_features
+from keyphrase.plans.pipeline import StageLayout, run_stages, score_saved_features, sift_count_lines
 from keyphrase.session import new_scratch_dir
 from keyphrase.sources import stages
-from keyphrase.sources.count_lines import parse_count_lines
 from keyphrase.sources.feature_lines import first_valid_features, tag_feature_lines
 from keyphrase.sources.sinks import read_phrase_scores, write_phrase_scores, write_run_scores
-from keyphrase.sources.text_files import malformed_file_lines, number_lines, read_text_lines
+from keyphrase.sources.text_files import number_lines, read_text_lines, stop_at_first
 from keyphrase.sources.total_lines import parse_total_lines
 
 # Files of a saved run lie below a folder of this name.
@@ -22,18 +22,37 @@ RUN_FOLDER = r"/run_id=([0-9]+)/"
 
 
 def score_count_files(
-    spark: SparkSession, unigrams: str, bigrams: str, out: str, foreground: str = "1960", run_dir: str | None = None
+    spark: SparkSession,
+    unigrams: str,
+    bigrams: str,
+    out: str,
+    foreground: str = "1960",
+    run_dir: str | None = None,
+    stop_words: Iterable[str | None] = DEFAULT_STOP_WORDS,
+    strict: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
     """Score count files and write the scores to the folder ``out``; return them as read back.
 
-    Each input path is a file or a folder. Malformed lines are set aside in
-    ``run_dir/quarantine`` with their file, line number and reason, beside the stage tables.
+    Each input path is a file or a folder. Malformed lines are set aside in ``run_dir/quarantine``
+    with their file, line number and reason, beside the stage tables; a ``strict`` run stops at
+    them instead, naming the first, and writes no scores. ``resume`` continues a stopped run of the
+    same ``run_dir`` and settings from its complete stage tables.
     """
+    if resume and not run_dir:
+        raise ValueError("a run can only be resumed from its run_dir")
     run_dir = run_dir or new_scratch_dir(spark, "score_count_files")
-    inputs = [read_text_lines(spark, path) for path in (unigrams, bigrams)]
-    stages.save(reduce(DataFrame.unionByName, [malformed_file_lines(lines) for lines in inputs]), f"{run_dir}/quarantine")
-    rows = reduce(DataFrame.unionByName, [parse_count_lines(lines).select("phrase", "period", "n") for lines in inputs])
-    write_phrase_scores(run_pipeline(spark, rows, StageLayout(run_dir), foreground).scores, out)
+
+    def counted() -> DataFrame:
+        lines = read_text_lines(spark, [unigrams, bigrams])
+        counts, malformed = sift_count_lines(lines, f"{run_dir}/sifted", foreground, stop_words)
+        numbered = number_lines(malformed, lines).select("shard", "line_no", "line", "reason")
+        bad = stages.save_and_load(numbered, f"{run_dir}/quarantine")
+        if strict:
+            stop_at_first(bad)
+        return counts
+
+    write_phrase_scores(run_stages(spark, counted, StageLayout(run_dir), resume).scores, out)
     return read_phrase_scores(spark, out)
 
 

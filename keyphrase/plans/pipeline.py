@@ -8,19 +8,22 @@ numbers and come back as literals, so scoring is a narrow projection over the fe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.functions import scores as S
-from keyphrase.functions.words import DEFAULT_STOP_WORDS
-from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, drop_stop_phrases_by_table, phrase_counts
+from keyphrase.functions.words import DEFAULT_STOP_WORDS, has_stop_word, is_bigram
+from keyphrase.operators.counts import (
+    DEFAULT_FOREGROUND, corpus_stats, drop_stop_phrases, drop_stop_phrases_by_table, phrase_counts, side_sums,
+)
 from keyphrase.operators.features import bigram_features
 from keyphrase.operators.scoring import corpus_stats_values, score_features
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
 from keyphrase.sources import stages
+from keyphrase.sources.count_lines import tag_count_lines
 from keyphrase.sources.feature_lines import dedupe_saved_features
 
 STAGES = ("phrase_counts", "corpus_stats", "bigram_features", "phrase_scores")
@@ -57,6 +60,30 @@ def count_phrases(
     return phrase_counts(drop_stop_phrases(rows, stop_words), foreground)
 
 
+def sift_count_lines(
+    lines: DataFrame,
+    path: str,
+    foreground: str | Sequence[str] = DEFAULT_FOREGROUND,
+    stop_words: Iterable[str | None] = DEFAULT_STOP_WORDS,
+) -> tuple[DataFrame, DataFrame]:
+    """Phrase counts and malformed lines of raw count lines, from a single scan.
+
+    One aggregation sums the valid lines by phrase and groups each malformed line by itself. Its
+    result is kept at ``path`` and holds no more than the vocabulary and the malformed lines.
+    The malformed lines come back with a reason, exact copies included.
+    """
+    tagged = tag_count_lines(lines)
+    bad = F.col("reason").isNotNull()
+    rows = tagged.filter(bad | ~has_stop_word("phrase", stop_words))
+    sifted = rows.groupBy(
+        F.when(~bad, F.col("phrase")).alias("phrase"), F.when(bad, F.struct(*lines.columns, "reason")).alias("malformed")
+    ).agg(*side_sums(foreground), F.count(F.lit(1)).alias("copies"))
+    sifted = stages.save_and_load(sifted, path)
+    counts = sifted.filter("malformed is null").select("phrase", is_bigram("phrase").alias("is_bigram"), "bg_count", "fg_count")
+    copies = F.explode(F.expr("array_repeat(malformed, int(copies))")).alias("malformed")
+    return counts, sifted.filter("malformed is not null").select(copies).select("malformed.*")
+
+
 def run_pipeline(
     spark: SparkSession,
     rows: DataFrame,
@@ -72,6 +99,11 @@ def run_pipeline(
     ones are rebuilt; when ``phrase_counts`` is complete the input is never read. Without it,
     every stage is rebuilt and overwritten.
     """
+    return run_stages(spark, lambda: count_phrases(rows, foreground, stop_words, stop_terms), layout, resume)
+
+
+def run_stages(spark: SparkSession, count: Callable[[], DataFrame], layout: StageLayout, resume: bool = False) -> PipelineResult:
+    """The stages of ``run_pipeline`` over the phrase counts that ``count`` gives; it is called only if they are needed."""
     reused: dict[str, bool] = {}
 
     def stage(name: str, build) -> DataFrame:
@@ -82,7 +114,7 @@ def run_pipeline(
         reused[name] = False
         return stages.save_and_load(build(), path, name)
 
-    counts = stage("phrase_counts", lambda: count_phrases(rows, foreground, stop_words, stop_terms))
+    counts = stage("phrase_counts", count)
     stats = stage("corpus_stats", lambda: corpus_stats(counts).coalesce(1))
     features = stage("bigram_features", lambda: bigram_features(counts))
     totals = corpus_stats_values(stats)

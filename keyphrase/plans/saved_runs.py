@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.plans.pipeline import rescore_phrases
-from keyphrase.sources import read_table
+from keyphrase.session import new_scratch_dir
+from keyphrase.sources import read_table, stages
 from keyphrase.sources import feature_lines as FL
 from keyphrase.sources.total_lines import parse_total_lines as parse_totals
 
@@ -36,16 +37,25 @@ def invalid_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_feature_lines(spark, tables_dir).filter(~F.col("is_valid")).select("run_id", "shard", "line_no", "phrase")
 
 
-def rescore_saved_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every earlier run's saved features scored with that run's saved totals."""
-    features = validate_feature_lines(spark, tables_dir)
+def _rescored(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = parse_totals(read_table(spark, tables_dir, "total_lines"))
-    return rescore_phrases(features, totals)
+    return rescore_phrases(validate_feature_lines(spark, tables_dir), totals)
+
+
+def rescore_saved_features(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every earlier run's saved features scored with that run's saved totals.
+
+    Lines that break the format keep NULL scores and are reported in the table
+    ``run_dir/invalid_lines`` with run, file, line number and phrase.
+    """
+    run_dir = run_dir or new_scratch_dir(spark, "rescore_saved_features")
+    stages.save(invalid_feature_lines(spark, tables_dir), f"{run_dir}/invalid_lines")
+    return _rescored(spark, tables_dir)
 
 
 def compare_rescored_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each bigram's score moves between the runs that saved it."""
-    scored = rescore_saved_features(spark, tables_dir).filter(F.col("score").isNotNull())
+    scored = _rescored(spark, tables_dir).filter(F.col("score").isNotNull())
     per_phrase = scored.groupBy("phrase").agg(
         F.count(F.lit(1)).alias("runs"), F.min("score").alias("min_score"), F.max("score").alias("max_score")
     )

@@ -18,7 +18,7 @@ from keyphrase.operators.foregrounds import decade_labels, score_foregrounds
 from keyphrase.operators.ordering import rank_rows
 from keyphrase.operators.scoring import top_k, top_k_per_group
 from keyphrase.plans.common import count_lines, parsed_rows
-from keyphrase.plans.pipeline import StageLayout, run_pipeline
+from keyphrase.plans.pipeline import StageLayout, run_pipeline, run_stages, sift_count_lines
 from keyphrase.session import new_scratch_dir
 from keyphrase.sources import read_table, stages
 from keyphrase.sources import count_lines as CL
@@ -35,11 +35,16 @@ def find_phrases(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     Malformed lines are quarantined with file, line number and reason; phrase_counts,
     corpus_stats, bigram_features and the scores are kept as stage tables; the scores are
     also written as headerless TSV files, each in phrase byte order, under ``run_dir/tsv``.
+    The raw lines are scanned once.
     """
     run_dir = run_dir or new_scratch_dir(spark, "find_phrases")
-    lines = count_lines(spark, tables_dir)
-    stages.save(CL.malformed_count_lines(lines), f"{run_dir}/quarantine")
-    scores = run_pipeline(spark, CL.parse_count_lines(lines), StageLayout(run_dir)).scores
+
+    def counted() -> DataFrame:
+        counts, malformed = sift_count_lines(count_lines(spark, tables_dir), f"{run_dir}/sifted")
+        stages.save(malformed, f"{run_dir}/quarantine")
+        return counts
+
+    scores = run_stages(spark, counted, StageLayout(run_dir)).scores
     write_phrase_scores(scores, f"{run_dir}/tsv")
     return scores
 

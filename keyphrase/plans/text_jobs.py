@@ -93,6 +93,5 @@ def tag_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grow_phrases_iteratively(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phrases of three and more words in both passage tables, grown from pairs that belong together."""
-    texts = [read_table(spark, tables_dir, name).select("passage_id", "text") for name in ("passages", "serial_passages")]
-    return growing.grow_phrases(texts[0].unionByName(texts[1]), "passage_id")
+    """Phrases of three and more words in the passages, grown from pairs that belong together."""
+    return growing.grow_phrases(read_table(spark, tables_dir, "passages").select("passage_id", "text"), "passage_id")

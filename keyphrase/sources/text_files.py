@@ -55,6 +55,13 @@ def malformed_file_lines(lines: DataFrame) -> DataFrame:
     return number_lines(malformed_count_lines(lines), lines).select("shard", "line_no", "line", "reason")
 
 
+def stop_at_first(malformed: DataFrame) -> None:
+    """ValueError that names the first of the malformed lines by file and line number, if there are any."""
+    bad = malformed.orderBy("shard", "line_no").first()
+    if bad:
+        raise ValueError(f"malformed count line: {bad.shard} line {bad.line_no} {bad.reason}")
+
+
 def read_ngram_counts(spark: SparkSession, paths: str | Sequence[str], on_error: str = "fail") -> DataFrame:
     """Typed ``phrase, period, n`` rows from TSV count files.
 
@@ -65,9 +72,7 @@ def read_ngram_counts(spark: SparkSession, paths: str | Sequence[str], on_error:
         raise ValueError("on_error must be 'drop' or 'fail'")
     lines = read_text_lines(spark, paths)
     if on_error == "fail":
-        bad = malformed_file_lines(lines).orderBy("shard", "line_no").first()
-        if bad:
-            raise ValueError(f"malformed count line: {bad.shard} line {bad.line_no} {bad.reason}")
+        stop_at_first(malformed_file_lines(lines))
     return parse_count_lines(lines).select("phrase", "period", "n")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.functions.words import DEFAULT_STOP_WORDS, has_stop_word, text_bigrams
-from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, foreground_flag
+from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, side_sums
 from keyphrase.operators.features import bigram_features
 from keyphrase.operators.ngrams import ngram_occurrences
 from keyphrase.operators.scoring import corpus_stats_values, score_features, top_k_per_group
@@ -17,38 +17,46 @@ from keyphrase.session import new_scratch_dir
 from keyphrase.sources import stages
 from keyphrase.sources.count_lines import tag_count_lines
 from keyphrase.streaming.sources import count_line_stream, table_stream
-from keyphrase.streaming.tables import batch_writer, current_rows, run_to_end, use_rocksdb_state
+from keyphrase.streaming.tables import batch_writer, current_rows, run_to_end, summed_rows, use_rocksdb_state
 
 LINE_KEY = ["source", "shard", "line_no"]
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Each (source, shard, line_no) once; later copies and re-sent files add nothing.
+    """Per updated line its first delivery, the one written earliest, ``now`` and ``before`` this batch.
 
-    Re-sent lines are unchanged copies, so whichever delivery arrives first carries the
-    line's content. The state keeps one key per line, however late a copy comes.
+    Files arrive in any order, so a delivery that counted may later prove not to be the first. The
+    state keeps the different deliveries of each line, marked with the time of the batch that brought
+    them; Spark logs that time, so a replayed batch sees the same. Copies with the same time of
+    writing add nothing.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    marked = lines.withColumn("batch_at", F.current_timestamp())
+    seen = marked.groupBy(*LINE_KEY).agg(F.collect_set(F.struct("written_at", "line", "batch_at")).alias("seen"))
+    earliest = lambda found: F.array_min(F.transform(found, lambda d: F.struct(d["written_at"], d["line"])))
+    return seen.withColumn("batch_now", F.current_timestamp()).select(
+        *LINE_KEY, earliest(F.col("seen")).alias("now"), earliest(F.filter("seen", lambda d: d["batch_at"] != F.col("batch_now"))).alias("before")
+    )
 
 
-def _phrase_count_updates(lines: DataFrame, foreground: str) -> DataFrame:
-    tagged = tag_count_lines(first_deliveries(lines)).filter(F.col("reason").isNull())
-    kept = tagged.filter(~has_stop_word("phrase", DEFAULT_STOP_WORDS))
-    fg = foreground_flag(foreground)
-    return kept.groupBy("phrase").agg(
-        F.sum(F.when(~fg, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("bg_count"),
-        F.sum(F.when(fg, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("fg_count"),
-    ).select("phrase", F.col("phrase").contains(" ").alias("is_bigram"), "bg_count", "fg_count")
+def _count_changes(updates: DataFrame, foreground: str) -> DataFrame:
+    """What changed first deliveries add to the counts of each phrase, and take away again."""
+    changed = updates.filter(~F.col("now").eqNullSafe(F.col("before")))
+    both = F.array(F.struct(F.lit(1).alias("sign"), F.col("now.line")), F.struct(F.lit(-1).alias("sign"), F.col("before.line")))
+    lines = changed.select(F.explode(both).alias("d")).select("d.*").filter("line is not null")
+    kept = tag_count_lines(lines).filter(F.col("reason").isNull() & ~has_stop_word("phrase", DEFAULT_STOP_WORDS))
+    signed = kept.withColumn("n", F.col("n") * F.col("sign"))
+    return signed.groupBy("phrase").agg(*side_sums(foreground), F.sum("sign").alias("lines"))
 
 
 def run_phrase_count_stream(spark: SparkSession, tables_dir: str, state_dir: str, foreground: str = DEFAULT_FOREGROUND) -> DataFrame:
     """Bring the phrase counts kept below ``state_dir`` up to date with all count files there are."""
     use_rocksdb_state(spark)
-    counts_path = f"{state_dir}/phrase_counts"
-    updates = _phrase_count_updates(count_line_stream(spark, tables_dir), foreground)
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(counts_path))
-    run_to_end(writer, f"{state_dir}/_checkpoint")
-    return current_rows(spark, counts_path, ["phrase"])
+    changes = f"{state_dir}/phrase_changes"
+    write = batch_writer(changes)
+    updates = first_deliveries(count_line_stream(spark, tables_dir)).writeStream.outputMode("update")
+    run_to_end(updates.foreachBatch(lambda batch, number: write(_count_changes(batch, foreground), number)), f"{state_dir}/_checkpoint")
+    counts = summed_rows(spark, changes, ["phrase"]).filter("lines > 0")
+    return counts.select("phrase", F.col("phrase").contains(" ").alias("is_bigram"), "bg_count", "fg_count")
 
 
 def stream_phrase_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -78,17 +86,19 @@ def stream_rescore_phrases(spark: SparkSession, tables_dir: str, state_dir: str
 def stream_quarantine_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Malformed count lines set aside as files arrive, once per line, with the reason.
 
-    Only malformed lines enter the state; the kept delivery is the earliest written one.
+    The first delivery decides. A line that was delivered before is written again, valid or not, so
+    that an earlier valid delivery takes a quarantined line out of the table.
     """
     use_rocksdb_state(spark)
     state_dir = state_dir or new_scratch_dir(spark, "stream_quarantine")
-    bad = tag_count_lines(count_line_stream(spark, tables_dir)).filter(F.col("reason").isNotNull())
-    first = bad.groupBy(*LINE_KEY).agg(F.min(F.struct("written_at", "line", "reason")).alias("_first")).select(
-        *LINE_KEY, "_first.written_at", "_first.line", "_first.reason"
+    first = count_line_stream(spark, tables_dir).groupBy(*LINE_KEY).agg(
+        F.min(F.struct("written_at", "line")).alias("_first"), F.count(F.lit(1)).alias("_deliveries")
     )
+    tagged = tag_count_lines(first.select(*LINE_KEY, "_first.written_at", "_first.line", "_deliveries"))
+    first = tagged.filter("reason is not null or _deliveries > 1").select(*LINE_KEY, "written_at", "line", "reason")
     table = f"{state_dir}/quarantine"
     run_to_end(first.writeStream.outputMode("update").foreachBatch(batch_writer(table)), f"{state_dir}/_checkpoint")
-    return current_rows(spark, table, LINE_KEY)
+    return current_rows(spark, table, LINE_KEY).filter("reason is not null")
 
 
 def stream_hourly_line_arrivals(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,22 @@ def test_count_files_to_score_files(spark, tmp_dir):
     assert [(r.shard.endswith("bigrams/one/part-0"), r.line_no, r.line, r.reason) for r in bad] == [(True, 5, "broken line", "too_few_fields")]
 
 
+def test_strict_and_resumed_runs_with_other_stop_words(spark, tmp_dir):
+    unigrams = write_lines(f"{tmp_dir}/unigrams.tsv", UNIGRAM_LINES)
+    bigrams = write_lines(f"{tmp_dir}/bigrams.tsv", [*BIGRAM_LINES, "broken line", "new york\t1960\t-1"])
+    run = dict(out=f"{tmp_dir}/out", run_dir=f"{tmp_dir}/run", stop_words=["york"])
+    with pytest.raises(ValueError, match=f"bigrams.tsv line {len(BIGRAM_LINES) + 1} too_few_fields"):
+        score_count_files(spark, unigrams, bigrams, strict=True, **run)
+    assert not os.path.exists(f"{tmp_dir}/out")
+    expected = scores_by(score_count_files(spark, unigrams, bigrams, **run).collect(), "phrase")
+    assert ("the race",) in expected and ("new york",) not in expected
+    # the counts are complete, so the files are not needed any more
+    os.rename(bigrams, f"{bigrams}.gone")
+    assert scores_by(score_count_files(spark, unigrams, bigrams, resume=True, **run).collect(), "phrase") == expected
+    with pytest.raises(ValueError, match="run_dir"):
+        score_count_files(spark, unigrams, bigrams, f"{tmp_dir}/out", resume=True)
+
+
 def test_line_numbers_across_pieces_of_a_file(spark, tmp_dir):
     lines = [f"{i}\r{'x' * (i % 50)}" for i in range(1, 3001)]
     write_lines(f"{tmp_dir}/in/a", lines)

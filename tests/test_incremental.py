@@ -1,5 +1,6 @@
 """Streaming and incremental jobs against their batch equivalents."""
 
+import datetime
 import os
 import tempfile
 
@@ -81,3 +82,27 @@ def test_upsert_equals_full_recount_and_is_idempotent(spark, tmp_dir):
     version = upsert.current_version(spark, table)
     upsert.merge_counts(parsed_rows(spark, tables), table)
     assert upsert.current_version(spark, table) == version
+
+
+DELIVERIES = [
+    # line number, day of writing, line; made up for the test
+    (1, 5, "big race\t1960\t5"), (1, 3, "big race\t1960\t7"), (1, 9, "big race\t1960\t9"),
+    (2, 2, "big race\t1950\t1"), (2, 4, "broken"), (3, 6, "big race\t1960\tabc"), (3, 1, "new race\t1960\t2"),
+    (4, 8, "old race\t1960\t4"), (4, 2, "old race"), (5, 3, "the race\t1960\t4"), (6, 1, "bad"), (6, 1, "bad"),
+]
+
+
+@pytest.mark.parametrize("order", ["as listed", "reversed", "in one batch"])
+def test_streams_count_the_delivery_written_first(spark, tmp_dir, order, monkeypatch):
+    monkeypatch.setattr("keyphrase.streaming.tables.MERGE_AFTER", 2)
+    rows = [("part-0", n, datetime.datetime(2024, 2, day), line) for n, day, line in DELIVERIES]
+    batches = [rows] if order == "in one batch" else [[r] for r in (rows if order == "as listed" else rows[::-1])]
+    schema = "shard string, line_no bigint, written_at timestamp, line string"
+    spark.createDataFrame([("part-0", 1, datetime.datetime(2024, 2, 1), "race\t1960\t3")], schema).write.parquet(f"{tmp_dir}/unigram_lines.parquet")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{tmp_dir}/bigram_lines-{i}.parquet")
+        if i % 4 == 3 or i == len(batches) - 1:  # the streams stop and start again in between
+            counts = {tuple(r) for r in S.stream_phrase_counts(spark, tmp_dir, f"{tmp_dir}/counts").collect()}
+            bad = {(r.line_no, r.written_at.day, r.line) for r in S.stream_quarantine_lines(spark, tmp_dir, f"{tmp_dir}/bad").collect()}
+    assert counts == {("big race", True, 1, 7), ("new race", True, 0, 2), ("race", False, 0, 3)}
+    assert bad == {(4, 2, "old race"), (6, 1, "bad")}

@@ -152,3 +152,33 @@ def test_scratch_folders_are_removed(spark):
     assert os.path.isdir(local)
     remove_scratch(spark)
     assert not os.path.exists(local)
+
+
+def test_rescored_runs_report_invalid_lines(spark, tmp_dir):
+    """Feature lines made up for the test."""
+    line = "{}\tBx=1,Cx=2 Bxy=3,Cxy=4 By=5,Cy=6"
+    rows = [(7, "a", 1, line.format("good one")), (7, "a", 2, "bad one\t"), *[(8, "b", 9, "worse one\tBx=-1,Cx=2 Bxy=3,Cxy=4 By=5,Cy=6")] * 2]
+    spark.createDataFrame(rows, "run_id long, shard string, line_no long, line string").write.parquet(f"{tmp_dir}/feature_lines.parquet")
+    spark.createDataFrame([(7, 1, "totalFgBigrams\t4")], "run_id long, line_no int, line string").write.parquet(f"{tmp_dir}/total_lines.parquet")
+    scores = saved_runs.rescore_saved_features(spark, tmp_dir, f"{tmp_dir}/run").collect()
+    assert {(r.run_id, r.phrase, r.score) for r in scores} == {(7, "good one", None), (7, "bad one", None), (8, "worse one", None)}
+    bad = spark.read.parquet(f"{tmp_dir}/run/invalid_lines").collect()
+    assert sorted(tuple(r) for r in bad) == [(7, "a", 2, "bad one"), (8, "b", 9, "worse one"), (8, "b", 9, "worse one")]
+
+
+def test_find_phrases_scans_lines_once(spark, tmp_dir, monkeypatch):
+    tables = sf_dir("sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(line):
+        read.add(1)
+        return line
+
+    seen = F.udf(count, "string").asNondeterministic()  # called once per row that is read
+
+    lines = score_jobs.count_lines(spark, tables)
+    monkeypatch.setattr(score_jobs, "count_lines", lambda *_: lines.withColumn("line", seen("line")))
+    scores = score_jobs.find_phrases(spark, tables, tmp_dir)
+    assert scores.count() > 0 and read.value == lines.count()
+    malformed = spark.read.parquet(f"{tmp_dir}/quarantine")
+    assert_same_rows(malformed, duckdb_result(tables, sql_checks.MALFORMED_COUNT_LINES_SQL))
