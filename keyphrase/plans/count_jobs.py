@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyphrase.functions.words import pieces
 from keyphrase.operators import counts as C
 from keyphrase.operators import features as FT
+from keyphrase.operators.pair_model import pair_model
 from keyphrase.operators.scoring import attach_corpus_stats, corpus_stats_values, with_log_probs
 from keyphrase.plans.common import count_lines, materialise, parsed_rows
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
@@ -222,3 +223,8 @@ def files_out_of_name_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = count_lines(spark, tables_dir).groupBy("source", "shard").agg(F.min("written_at").alias("first_written_at"))
     ahead = dominated_counts(files, group="source", key="shard", value="first_written_at", out="ahead")
     return ahead.filter(F.col("ahead") > 0).select("source", "shard", "first_written_at", "ahead")
+
+
+def build_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed probabilities of all words and word pairs of the count files, stop words kept."""
+    return pair_model(parsed_rows(spark, tables_dir))
