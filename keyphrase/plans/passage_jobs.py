@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.functions.words import has_stop_word, text_bigrams
-from keyphrase.operators import change_points, significance
+from keyphrase.operators import change_points, repeats, significance
 from keyphrase.operators.counts import DEFAULT_FOREGROUND
 from keyphrase.operators.foregrounds import decade_labels
 from keyphrase.session import spread_scan
@@ -42,3 +42,8 @@ def significant_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = all_passages(spark, tables_dir).filter("decade is not null")
     texts = labelled.select("text", (F.col("decade") == DEFAULT_FOREGROUND).alias("is_foreground")).distinct()
     return significance.significant_phrases(texts, different_bigrams())
+
+
+def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phrase of three or more words that recurs in the passages, however long."""
+    return repeats.repeated_phrases(all_passages(spark, tables_dir))
