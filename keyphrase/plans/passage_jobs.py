@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.functions.words import has_stop_word, text_bigrams
-from keyphrase.operators import change_points, repeats, significance
+from keyphrase.operators import change_points, dating, repeats, significance
 from keyphrase.operators.counts import DEFAULT_FOREGROUND
 from keyphrase.operators.foregrounds import decade_labels
 from keyphrase.session import spread_scan
@@ -24,9 +24,14 @@ def all_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).filter("text is not null")
 
 
+def all_bigrams(text: str = "text") -> Column:
+    """The bigrams of a text without those that hold a stop word."""
+    return F.filter(text_bigrams(text), lambda phrase: ~has_stop_word(phrase))
+
+
 def different_bigrams(text: str = "text") -> Column:
-    """The different bigrams of a text without those that hold a stop word."""
-    return F.filter(F.array_distinct(text_bigrams(text)), lambda phrase: ~has_stop_word(phrase))
+    """The same, each bigram once."""
+    return F.array_distinct(all_bigrams(text))
 
 
 def phrase_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +52,8 @@ def significant_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every phrase of three or more words that recurs in the passages, however long."""
     return repeats.repeated_phrases(all_passages(spark, tables_dir))
+
+
+def date_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest decade of every passage, labelled or not, by its bigrams."""
+    return dating.date_texts(all_passages(spark, tables_dir), all_bigrams(), ["collection", "passage_id"], "decade")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyphrase.functions.words import DEFAULT_STOP_WORDS, has_stop_word, text_bigrams
+from keyphrase.operators.bursts import phrase_bursts
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, corpus_stats, side_sums
 from keyphrase.operators.features import bigram_features
 from keyphrase.operators.ngrams import ngram_occurrences
@@ -150,3 +151,23 @@ def stream_daily_passage_bigrams(spark: SparkSession, tables_dir: str, state_dir
     run_to_end(daily.writeStream.outputMode("update").foreachBatch(batch_writer(table)), f"{state_dir}/_checkpoint")
     counts = current_rows(spark, table, ["window_start", "phrase"])
     return top_k_per_group(counts, "window_start", k, by="n").select("window_start", "rank", "phrase", "n")
+
+
+def stream_phrase_bursts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Runs of days on which unusually many of the passages received hold the same bigram.
+
+    The stream keeps the passages of every day, all and by bigram, each passage_id once. Late passages
+    update their own day, and the bursts are found anew from the days after every run.
+    """
+    use_rocksdb_state(spark)
+    state_dir = state_dir or new_scratch_dir(spark, "stream_bursts")
+    passages = table_stream(spark, tables_dir, "passages").filter("text is not null").dropDuplicates(["passage_id"])
+    held = F.array_distinct(F.filter(text_bigrams("text"), lambda phrase: ~has_stop_word(phrase)))
+    # the empty phrase stands for the passage itself
+    rows = passages.select(F.to_date("received_at").alias("day"), F.explode(F.array_append(held, F.lit(""))).alias("phrase"))
+    daily = rows.groupBy("day", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    table = f"{state_dir}/daily_phrases"
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(batch_writer(table)), f"{state_dir}/_checkpoint")
+    counts = current_rows(spark, table, ["day", "phrase"])
+    totals = {r.day: r.n for r in counts.filter("phrase = ''").collect()}
+    return phrase_bursts(counts.filter("phrase <> ''"), totals).withColumnRenamed("texts", "passages")

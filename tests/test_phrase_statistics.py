@@ -1,5 +1,6 @@
 """Change points, significance and the pair model against plain Python and reference SQL."""
 
+import datetime
 import itertools
 import math
 import random
@@ -10,10 +11,11 @@ import numpy as np
 import pytest
 
 from keyphrase.functions.words import DEFAULT_STOP_WORDS
-from keyphrase.operators import change_points, significance
+from keyphrase.operators import bursts, change_points, significance
 from keyphrase.operators.foregrounds import decade_labels
 from keyphrase.operators.pair_model import PAIR_MODEL_SQL, pair_model
 from keyphrase.plans import count_jobs, passage_jobs
+from keyphrase.streaming import jobs as streams
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -107,3 +109,65 @@ def test_pair_probabilities_sum_to_one(spark):
         after = lambda w: model[first, w].prob if (first, w) in model else model["", first].backoff * model["", w].prob
         assert sum(map(after, words)) == pytest.approx(1)
     assert pair_model(spark.createDataFrame([], "phrase string, n long")).count() == 0
+
+
+def test_bursts_are_the_best_days_of_all():
+    r = random.Random(7)
+    for _ in range(80):
+        size = r.randint(1, 9)
+        texts = np.array([r.choice([0, 4, 20]) for _ in range(size)]) + (np.arange(size) == 0)
+        holding = np.array([min(int(d), r.choice([0, 0, 1, 6])) for d in texts])
+        share = holding.sum() / texts.sum()
+        if share >= 0.5:
+            continue
+        gain = holding * math.log(2) + (texts - holding) * math.log((1 - 2 * share) / (1 - share))
+
+        def badness(days):
+            runs = sum(d and not before for d, before in zip(days, (0, *days)))
+            return round(runs * math.log(size) - sum(g for g, d in zip(gain, days) if d), 9), sum(days), [-d for d in days]
+
+        best = min(itertools.product((0, 1), repeat=size), key=badness)
+        found = bursts.burst_days(gain[None, :], math.log(size))[0]
+        assert tuple(found.astype(int)) == best
+
+
+def test_bursts_of_arriving_passages(spark, tmp_dir):
+    """Passages made up for the test: a phrase is in the news for three days, one of them arriving late."""
+    rows = [(i, datetime.datetime(2024, 2, 1 + i % 20, 12), f"word{i} other{i}. usual story") for i in range(0, 400, 2)]
+    news = [(1000 + i, datetime.datetime(2024, 2, 7 + i % 3, 9), "great flood") for i in range(30)]
+    write = lambda name, part: spark.createDataFrame(
+        [(i, None, None, at, at, text) for i, at, text in part],
+        "passage_id long, decade string, source string, published_on timestamp, received_at timestamp, text string",
+    ).coalesce(1).write.parquet(f"{tmp_dir}/{name}.parquet")
+    write("passages", rows + [r for r in news if r[1].day != 8] + news[:3])
+    run = lambda: [(r.phrase, r.first_day.day, r.last_day.day, r.passages) for r in streams.stream_phrase_bursts(spark, tmp_dir, f"{tmp_dir}/state").collect()]
+    assert run() == [("great flood", 7, 9, 21)]
+    write("passages-late", [r for r in news if r[1].day == 8] + news[:3])
+    assert run() == [("great flood", 7, 9, 30)]
+
+
+def test_dates_of_passages(spark):
+    tables = sf_dir("sf0.001")
+    texts = []
+    for row in passage_jobs.all_passages(spark, tables).collect():
+        segments = [re.findall(r"[^\W\d_]+", s) for s in re.split(r"[^ \w]|[\d_]", row.text.lower())]
+        pairs = Counter(f"{a} {b}" for s in segments for a, b in zip(s, s[1:]) if not {a, b} & set(DEFAULT_STOP_WORDS))
+        texts.append(((row.collection, row.passage_id), row.decade, pairs))
+    counts, holders = defaultdict(Counter), Counter()
+    for _, decade, pairs in texts:
+        if decade is not None and pairs:
+            counts[decade].update(pairs)
+            holders.update(pairs.keys())
+    expected = {}
+    for key, decade, pairs in texts:
+        used = {p: k for p, k in pairs.items() if holders[p] > (decade is not None)}
+        logs = {}
+        for label, n in counts.items() if used else ():
+            mine = pairs if label == decade else Counter()
+            total = n.total() - mine.total() + len(holders)
+            logs[label] = sum(k * math.log((n[p] - mine[p] + 1) / total) for p, k in used.items())
+        if used:
+            guess = min(logs, key=lambda label: (-round(logs[label], 6), label))
+            expected[key] = (decade, guess, pytest.approx(logs[guess]))
+    got = {(r.collection, r.passage_id): (r.decade, r.guess, r.log_prob) for r in passage_jobs.date_passages(spark, tables).collect()}
+    assert got == expected and len(got) > 20
