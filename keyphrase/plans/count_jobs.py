@@ -15,6 +15,7 @@ from keyphrase.operators import features as FT
 from keyphrase.operators.pair_model import pair_model
 from keyphrase.operators.scoring import attach_corpus_stats, corpus_stats_values, with_log_probs
 from keyphrase.plans.common import count_lines, materialise, parsed_rows
+from keyphrase.operators.spellings import match_spellings
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
 from keyphrase.sources import count_lines as CL
 
@@ -228,3 +229,9 @@ def files_out_of_name_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed probabilities of all words and word pairs of the count files, stop words kept."""
     return pair_model(parsed_rows(spark, tables_dir))
+
+
+def match_phrase_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bigrams of the count files that have a more frequent spelling, with both counts."""
+    bigrams = saved_phrase_counts(spark, tables_dir).filter("is_bigram")
+    return match_spellings(bigrams.select("phrase", (F.col("bg_count") + F.col("fg_count")).alias("n")))
