@@ -8,9 +8,10 @@ order until each set has given the words the flow asks for.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +19,7 @@ from keyphrase.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS = 12
+BROADCAST_SETS = 50_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -46,8 +48,13 @@ def route_words(sizes: dict[tuple, int], quotas: dict, most_copies: int) -> dict
     """Words that each set of sources gives, by min-cost flow from sets to source quotas.
 
     The n-th copy of a set's words costs n - 1 a word. Paths of least cost are filled first, which
-    fills as much of the quotas as any routing can.
+    fills as much of the quotas as any routing can. A source that shares no documents with another
+    has a single path, so it takes no part in the search.
     """
+    sets = Counter(source for members in sizes for source in members)
+    given = {m: min(quotas[m[0]], size * most_copies) for m, size in sizes.items() if len(m) == 1 and sets[m[0]] == 1}
+    sizes = {members: size for members, size in sizes.items() if members not in given}
+    quotas = {source: quota for source, quota in quotas.items() if (source,) not in given}
     arcs: list[list] = []  # from, to, room, cost; arc i ^ 1 is the way back of arc i
 
     def link(a, b, room: int, cost: int) -> None:
@@ -63,7 +70,7 @@ def route_words(sizes: dict[tuple, int], quotas: dict, most_copies: int) -> dict
     name = {}
     for arc in arcs:
         arc[:2] = (name.setdefault(repr(x), len(name)) for x in arc[:2])
-    while name:
+    while sizes:
         cost, by = {name["'all'"]: 0}, {}
         changed = True
         while changed:
@@ -82,13 +89,18 @@ def route_words(sizes: dict[tuple, int], quotas: dict, most_copies: int) -> dict
         for i in path:
             arcs[i][2] -= room
             arcs[i ^ 1][2] += room
-    given = dict.fromkeys(sizes, 0)
     for members in sizes:
         node = name[repr((members,))]
         given[members] = sum(back[2] for there, back in zip(arcs[::2], arcs[1::2]) if there[1] == node)
     return given
 
 
+def planned(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """Rows of a plan with one for each set of sources, sent to all tasks if there are few enough."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_SETS else table
+
+
 def order_cuts(sized: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
     """For each group, the place in the seeded order up to which documents add up to ``wanted``.
 
@@ -103,16 +115,16 @@ def order_cuts(sized: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
     for level in (1, 2, 3):
         if not rest:
             break
-        left = spark.createDataFrame([(g, w) for g, w in rest.items()], "group int, wanted long")
+        left = planned(spark, list(rest.items()), "group int, wanted long")
         part = F.shiftright("place", 64 - level * BUCKET_BITS) if level < 3 else F.col("place")
         sums = rows.groupBy("group", part.alias("part")).agg(F.sum("size").alias("size"))
         upto = Window.partitionBy("group").orderBy("part")
-        running = sums.join(F.broadcast(left), "group").withColumn("upto", F.sum("size").over(upto))
+        running = sums.join(left, "group").withColumn("upto", F.sum("size").over(upto))
         here = running.where("upto >= wanted and upto - size < wanted").collect()
         rest = {r["group"]: r["wanted"] - (r["upto"] - r["size"]) for r in here}
         if level < 3:
-            chosen = spark.createDataFrame([(r["group"], r["part"]) for r in here], "group int, part long")
-            rows = rows.withColumn("part", part.cast("long")).join(F.broadcast(chosen), ["group", "part"]).drop("part")
+            chosen = planned(spark, [(r["group"], r["part"]) for r in here], "group int, part long")
+            rows = rows.withColumn("part", part.cast("long")).join(chosen, ["group", "part"]).drop("part")
         else:
             cuts |= {r["group"]: r["part"] - (r["upto"] - r["wanted"] > r["size"] / 2) for r in here}
     return cuts
@@ -153,14 +165,14 @@ def mix_sources(
     given = route_words(sizes, {s: round(t) for s, t in targets.items()}, most_copies)
     patterns = list(sizes)
     whole = {i: given[p] // sizes[p] if sizes[p] else 0 for i, p in enumerate(patterns)}
-    numbered = spark.createDataFrame([(i, list(p)) for i, p in enumerate(patterns)], "group int, members array<string>")
-    grouped = slim.join(F.broadcast(numbered), slim["members"].eqNullSafe(numbered["members"])).select("group", "place", "size")
+    numbered = planned(spark, [(i, list(p)) for i, p in enumerate(patterns)], "group int, members array<string>")
+    grouped = slim.join(numbered, slim["members"].eqNullSafe(numbered["members"])).select("group", "place", "size")
     cuts = order_cuts(grouped, {i: given[p] - whole[i] * sizes[p] for i, p in enumerate(patterns)})
-    plan = spark.createDataFrame(
-        [(list(p), whole[i], cuts[i], [by_source[s] for s in p], [float(targets[s]) for s in p]) for i, p in enumerate(patterns)],
+    plan = planned(
+        spark, [(list(p), whole[i], cuts[i], [by_source[s] for s in p], [float(targets[s]) for s in p]) for i, p in enumerate(patterns)],
         "mix_members array<string>, mix_whole long, mix_cut long, source_sizes array<long>, targets array<double>",
     )
-    joined = rows.drop("source_sizes", "targets").join(F.broadcast(plan), members.eqNullSafe(F.col("mix_members")), "left")
+    joined = rows.drop("source_sizes", "targets").join(plan, members.eqNullSafe(F.col("mix_members")), "left")
     extra = (place <= F.col("mix_cut")) & (F.col("mix_whole") < most_copies)
     copies = F.coalesce(F.col("mix_whole") + extra.cast("long"), F.lit(0)).cast("long")
     return joined.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size")).drop(

@@ -5,9 +5,11 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -119,6 +121,32 @@ def test_flow_shares_overlapping_sources():
     assert mixing.capped_targets({"a": 10, "b": 100}, {"a": 1, "b": 1}, 100, 2) == {"a": 20.0, "b": 80.0}
 
 
+def test_flow_has_the_least_cost_of_all_routings():
+    r = random.Random(5)
+    for _ in range(40):
+        sizes = {p: r.randint(1, 3) for p in (("a",), ("a", "b"), ("b", "c"), ("d",)) if r.random() < 0.8}
+        quotas = {s: r.randint(0, 5) for s in "abcd"}
+        ways = []
+        for words in itertools.product(*(range(2 * size + 1) for size in sizes.values())):
+            shares = itertools.product(*([n] if len(p) == 1 else range(n + 1) for p, n in zip(sizes, words)))
+            for first in shares:
+                filled = Counter()
+                for p, n, one in zip(sizes, words, first):
+                    filled[p[0]] += one
+                    filled[p[-1]] += n - one
+                if all(filled[s] <= quotas[s] for s in filled):
+                    ways.append((-sum(words), sum(max(0, n - size) for n, size in zip(words, sizes.values()))))
+        given = mixing.route_words(sizes, quotas, 2)
+        assert (-sum(given.values()), sum(max(0, given[p] - sizes[p]) for p in sizes)) == min(ways)
+
+
+def test_ten_thousand_separate_sources_are_planned_in_seconds():
+    sizes = {(f"s{i}",): i % 90 + 1 for i in range(10_000)}
+    began = time.monotonic()
+    given = mixing.route_words(sizes, {f"s{i}": 100 for i in range(10_000)}, 2)
+    assert time.monotonic() - began < 5 and all(given[p] == min(100, 2 * n) for p, n in sizes.items())
+
+
 def test_quality_measures_and_limits(spark, texts):
     good = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(120)]
     bad = [" ".join(f"w{j}###" for j in range(80)), "few words", "same again and " * 40]
