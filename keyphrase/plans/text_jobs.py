@@ -16,6 +16,7 @@ from keyphrase.operators.foregrounds import label_blocks, score_foregrounds
 from keyphrase.operators.ngrams import count_ngrams, ngram_occurrences
 from keyphrase.operators.scoring import top_k, top_k_per_group
 from keyphrase.plans.common import materialise
+from keyphrase.plans.passage_jobs import all_passages
 from keyphrase.plans.pipeline import StageLayout, run_pipeline
 from keyphrase.session import new_scratch_dir, spread_scan
 from keyphrase.sources import read_table
@@ -93,5 +94,6 @@ def tag_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grow_phrases_iteratively(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phrases of three and more words in the passages, grown from pairs that belong together."""
-    return growing.grow_phrases(read_table(spark, tables_dir, "passages").select("passage_id", "text"), "passage_id")
+    """Phrases of three and more words in all passages, grown from pairs that belong together."""
+    passages = all_passages(spark, tables_dir)
+    return growing.grow_phrases(passages.select(F.struct("collection", "passage_id").alias("passage"), "text"), "passage")
