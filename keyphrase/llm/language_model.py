@@ -1,10 +1,14 @@
 """Score texts with a log-bilinear neural language model.
 
-A word's probability is that of its class, given the two words before it, times its share of the
-class. Classes follow from the spelling, so they need no table. The class model predicts a vector
-from the classes of the context and compares it with every class; it is trained in numpy by
-noise-contrastive estimation on the class sequences of the whole corpus. Its normalised log
-probabilities for all contexts come from batched matrix products, once.
+The two words before a word predict a vector, which is compared with the vectors of the words that
+may follow. Frequent words have vectors of their own; the more text, the more words. All others share
+those of their class, which follows from the spelling, and divide its probability by their counts.
+A probability is normalised in two steps, over the classes and over the words of the class, by
+batched matrix products.
+
+Training is noise-contrastive estimation in numpy. Vectors of classes are learned first, from counts
+of all class sequences. Words start with the vectors of their class. Every task then trains them on
+its own texts, and what the tasks learned about a word is averaged by its uses there.
 
 Word counts have no size limit. The most frequent words travel to every task as a table of fixed
 greatest size; the counts of all others are joined by shuffle.
@@ -32,6 +36,10 @@ END = CLASSES - 1  # class of the end token, which also stands before the first
 SHORT_WORD = 4
 FREQUENT_WORDS = 1 << 20
 COUNTED_AT_ONCE = 500_000
+WIDTH = 15  # of the vectors; one more column holds the bias
+BATCH = 1024
+SCORED_AT_ONCE = 1 << 15
+SCORES_AT_ONCE = 1 << 22
 
 
 def word_class(word: bytes) -> int:
@@ -41,13 +49,11 @@ def word_class(word: bytes) -> int:
     return SHORT_CLASSES + zlib.crc32(word[-2:]) % LONG_CLASSES
 
 
-def with_ends(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes with two END before and one after each text, and where each text's tokens begin."""
-    begins = np.cumsum(sizes + 3) - (sizes + 3)
-    out = np.full(int((sizes + 3).sum()), END, np.int64)
-    place = np.arange(len(classes)) + np.repeat(3 * np.arange(len(sizes)) + 2, sizes)
-    out[place] = classes
-    return out, begins + 2
+def with_ends(numbers: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with two ``end`` before and one after each text, and the places to predict."""
+    out = np.full(int((sizes + 3).sum()), end, np.int64)
+    out[np.arange(len(numbers)) + np.repeat(3 * np.arange(len(sizes)) + 2, sizes)] = numbers
+    return out, np.arange(int((sizes + 1).sum())) + np.repeat(2 * np.arange(len(sizes)) + 2, sizes + 1)
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
@@ -72,8 +78,7 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             unique, n = np.unique(numbers, return_counts=True)
             counts.update(dict(zip(zip(words.hashes[unique].tolist(), words.classes[unique].tolist()), n.tolist())))
             counts[(0, END)] += len(texts)
-            tokens, begins = with_ends(words.classes[numbers], sizes)
-            at = np.arange(int((sizes + 1).sum())) + np.repeat(2 * np.arange(len(sizes)) + 2, sizes + 1)
+            tokens, at = with_ends(words.classes[numbers], sizes, END)
             keys = (tokens[at - 2] * CLASSES + tokens[at - 1]) * CLASSES + tokens[at]
             series += np.bincount(keys, minlength=CLASSES**3)
         if counts:
@@ -91,8 +96,43 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     return rows.groupBy("kind", "id", "class").agg(F.sum("n").alias("n"))
 
 
-def train_classes(series: np.ndarray, n: np.ndarray, width: int = 24, noise: int = 12, steps: int = 800, batch: int = 2048, seed: int = 3) -> np.ndarray:
-    """Log10 probability of each class after each pair of classes, shape (pairs, classes).
+def chance(scores: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-scores))
+
+
+def contrast(parts: np.ndarray, squares: np.ndarray, far: np.ndarray, near: np.ndarray, targets: list[np.ndarray], noise: np.ndarray, usual: np.ndarray, rate: float) -> None:
+    """One step of noise-contrastive estimation for a batch of tokens, in place.
+
+    ``parts`` holds three vectors for each row: what it predicts two places on, what it predicts one
+    place on, and itself as a target. ``usual`` is the log of how often a row is expected in ``noise``.
+    """
+    guess, rivals = parts[0].take(far, 0) + parts[1].take(near, 0), parts[2, noise]
+    wrong = -chance(guess @ rivals.T - usual[noise])
+    to_guess, rows, changes = wrong @ rivals, [noise], [wrong.T @ guess]
+    for target in targets:
+        own = parts[2].take(target, 0)
+        missing = 1 - chance(np.einsum("bd,bd->b", guess, own) - usual[target])[:, None]
+        to_guess += missing * own
+        rows.append(target)
+        changes.append(missing * guess)
+    to_guess[:, -1] = 0  # this column is one in every guess, so that targets have a bias
+    for part, square, row, change in zip(parts, squares, (far, near, np.concatenate(rows)), (to_guess, to_guess, np.concatenate(changes))):
+        order = np.argsort(row.astype(np.uint16), kind="stable")  # there are fewer rows; short numbers sort faster
+        row = row[order]
+        begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        row, change = row[begins], np.add.reduceat(change.take(order, 0), begins)
+        square[row] += change * change
+        part[row] += rate * change / np.sqrt(square[row])
+
+
+def drawn(upto: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """``n`` places drawn by the shares whose running total is ``upto``."""
+    return np.minimum(np.searchsorted(upto, rng.random(n) * upto[-1]), len(upto) - 1)
+
+
+def train_classes(series: np.ndarray, n: np.ndarray, steps: int = 2500, noise: int = 32, seed: int = 3) -> np.ndarray:
+    """Vectors of the classes, shape (3, classes, width and bias), see ``contrast``.
 
     ``series`` numbers the class sequences (two of context, one to predict) and ``n`` counts them.
     """
@@ -101,49 +141,136 @@ def train_classes(series: np.ndarray, n: np.ndarray, width: int = 24, noise: int
     far, near = np.divmod(context, CLASSES)
     share = np.bincount(target, n, CLASSES) + 0.5
     share /= share.sum()
-    turns = rng.normal(0, 0.1, (2, CLASSES, width))  # what a class at each distance predicts
-    vectors, bias = rng.normal(0, 0.1, (CLASSES, width)), np.log(share)
-    upto, noise_upto = np.cumsum(n) / n.sum(), np.cumsum(share)
-    parts = (turns, vectors, bias)
-    squares = [np.full(p.shape, 1e-8) for p in parts]
-    average = [np.zeros_like(p) for p in parts]
+    parts = rng.normal(0, 0.1, (3, CLASSES, WIDTH + 1)).astype(np.float32)
+    parts[:, :, -1] = np.stack([np.zeros(CLASSES), np.ones(CLASSES), np.log(share)])
+    squares, average = np.ones_like(parts), np.zeros_like(parts)
+    usual, upto, noise_upto = np.log(noise * share).astype(np.float32), np.cumsum(n), np.cumsum(share)
     for step in range(steps):
-        row = np.minimum(np.searchsorted(upto, rng.random(batch)), len(n) - 1)
-        drawn = np.minimum(np.searchsorted(noise_upto, rng.random((batch, noise))), CLASSES - 1)
-        words = np.hstack([target[row][:, None], drawn])
-        guess = turns[0, far[row]] + turns[1, near[row]]
-        score = np.einsum("bd,bkd->bk", guess, vectors[words]) + bias[words]
-        chance = 1 / (1 + np.exp(-np.clip(score - np.log(noise * share[words]), -30, 30)))
-        wrong = -chance
-        wrong[:, 0] += 1
-        to_guess = np.einsum("bk,bkd->bd", wrong, vectors[words])
-        flat = words.ravel()
-        spread = np.zeros((CLASSES, batch))
-        np.add.at(spread, (flat, np.repeat(np.arange(batch), noise + 1)), wrong.ravel())
-        pick = lambda c: np.eye(CLASSES)[c[row]].T @ to_guess
-        grads = (np.stack([pick(far), pick(near)]), spread @ guess, spread.sum(axis=1))
-        rate = 0.15 * (1 - step / steps) + 0.002
-        for p, g, s, a in zip(parts, grads, squares, average):
-            g = g / batch
-            s += g * g
-            p += rate * g / np.sqrt(s)
-            if step >= steps // 2:
-                a += p / (steps - steps // 2)
-    turns, vectors, bias = average
-    guess = (turns[0][:, None] + turns[1][None]).reshape(-1, width)
-    scores = guess @ vectors.T + bias
-    top = scores.max(axis=1, keepdims=True)
-    scores -= top + np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
-    return scores / math.log(10)
+        row = drawn(upto, BATCH, rng)
+        contrast(parts, squares, far[row], near[row], [target[row]], drawn(noise_upto, noise, rng), usual, 0.3 * (1 - step / steps) + 0.01)
+        if step >= steps // 2:
+            average += parts / (steps - steps // 2)
+    return average
+
+
+@dataclass
+class WordVectors:
+    """Vectors of words and classes.
+
+    Words are numbered class by class. The first number of a class stands for all its words without
+    vectors of their own. The classes themselves, as targets, come after all words.
+    """
+
+    parts: np.ndarray
+    first: np.ndarray  # number at which each class begins, and the number of all words
+    hashes: np.ndarray  # of words with vectors of their own, ascending
+    numbers: np.ndarray
+
+    def of(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The numbers of words given by hash and class."""
+        if not len(self.hashes):
+            return self.first[classes]
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], self.first[classes])
+
+    def log_chances(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of the tokens at some places, given the two before each."""
+        out = np.zeros(len(at))
+        targets = np.ascontiguousarray(self.parts[2])
+        for begin in range(0, len(at), SCORED_AT_ONCE):
+            here = at[begin : begin + SCORED_AT_ONCE]
+            guess, number = self.parts[0].take(tokens[here - 2], 0) + self.parts[1].take(tokens[here - 1], 0), tokens[here]
+            kind = np.searchsorted(self.first, number, side="right") - 1
+            found = log_softmax(guess, targets[self.first[-1] :], kind)
+            order = np.argsort(kind, kind="stable")
+            upto = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+            for c in np.flatnonzero((np.diff(upto) > 0) & (np.diff(self.first) > 1)):
+                rivals, rows = targets[self.first[c] : self.first[c + 1]], order[upto[c] : upto[c + 1]]
+                for some in np.array_split(rows, len(rows) * len(rivals) // SCORES_AT_ONCE + 1):
+                    found[some] += log_softmax(guess[some], rivals, number[some] - self.first[c])
+            out[begin : begin + len(here)] = found
+        return out / math.log(10)
+
+
+def log_softmax(guess: np.ndarray, rivals: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of each guess's probability for the chosen one of the rivals."""
+    scores = guess @ rivals.T
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def first_vectors(classes: np.ndarray, hashes: np.ndarray, word_classes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> tuple[WordVectors, np.ndarray]:
+    """Give frequent words the vectors of their class; also return the share of every word and class.
+
+    ``totals`` counts all words of each class. The model then equals that of the classes alone.
+    """
+    kind = np.concatenate([np.arange(CLASSES), word_classes])
+    others = totals - np.bincount(word_classes, counts, CLASSES)
+    order = np.argsort(kind, kind="stable")
+    kind, uses = kind[order], np.concatenate([others, counts])[order] + 0.5
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    inside = uses / np.bincount(kind, uses, CLASSES)[kind]
+    parts = np.concatenate([classes[:, kind], classes], axis=1)
+    parts[2, : len(kind), -1] += np.log(inside)
+    by_hash = np.argsort(hashes)
+    vectors = WordVectors(parts, np.searchsorted(kind, np.arange(CLASSES + 1)), hashes[by_hash], number[CLASSES:][by_hash])
+    return vectors, np.concatenate([uses / uses.sum(), (totals + 0.5) / (totals + 0.5).sum()])
+
+
+def trained_on(texts: Iterator[list[bytes]], start: WordVectors, share: np.ndarray, rate: float, noise: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors after training on some texts, and how often these use each row."""
+    parts, squares, words, rng = start.parts.copy(), np.ones_like(start.parts), Words(word_class, 200_000), np.random.default_rng(5)
+    n_words, uses = start.first[-1], np.zeros(len(share), np.int64)
+    upto = [np.cumsum(share[:n_words], dtype=np.float64), np.cumsum(share[n_words:], dtype=np.float64)]
+    usual = np.log(noise * share)
+    kind = n_words + np.searchsorted(start.first, np.arange(n_words), side="right") - 1
+    for some_texts in texts:
+        numbers, sizes = words.read(some_texts)
+        tokens, at = with_ends(start.of(words.hashes, words.classes)[numbers], sizes, n_words - 1)
+        rng.shuffle(at)
+        seen = np.bincount(tokens[at], minlength=len(share))
+        uses += seen + np.bincount(kind, seen[:n_words], len(share)).astype(np.int64)
+        for some in np.array_split(at, -(-len(at) // BATCH)):
+            rivals = np.concatenate([drawn(upto[0], noise, rng), n_words + drawn(upto[1], noise, rng)])
+            contrast(parts, squares, tokens[some - 2], tokens[some - 1], [tokens[some], kind[tokens[some]]], rivals, usual, rate)
+    return parts, uses
+
+
+def train_words(texts: DataFrame, start: WordVectors, share: np.ndarray, tasks: int = 2048, rate: float = 0.05, noise: int = 32) -> WordVectors:
+    """Train the vectors on all texts, each task on its own, and average what they learned.
+
+    A task weighs as much as it has uses of a word. At most ``tasks`` tasks train, so that their
+    results stay few.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((start, share.astype(np.float32)))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin, share = shared.value
+        parts, uses = trained_on(slices(b.column(0) for b in batches), begin, share, rate, noise)
+        used = np.flatnonzero(uses)
+        change = (parts - begin.parts)[:, used].transpose(1, 0, 2).reshape(len(used), -1)
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(change.ravel()), change.shape[1]).cast(pa.list_(pa.float32()))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used].astype(np.float64)), lists], ["row", "uses", "change"])
+
+    learned = texts.coalesce(tasks).mapInArrow(train, "row long, uses double, change array<float>")
+    moves = [F.sum(F.col("uses") * F.col("change")[i]).alias(f"move{i}") for i in range(3 * (WIDTH + 1))]
+    total = learned.groupBy("row").agg(F.sum("uses").alias("uses"), *moves).toArrow()
+    parts = start.parts.copy()
+    if total.num_rows:
+        row, uses, *moves = (c.to_numpy() for c in total.columns)
+        parts[:, row] += (np.stack(moves, axis=1) / uses[:, None]).reshape(len(row), 3, -1).transpose(1, 0, 2)
+    return WordVectors(parts, start.first, start.hashes, start.numbers)
 
 
 @dataclass
 class LanguageModel:
-    """Class probabilities, word counts by class and the most frequent words."""
+    """Vectors, shares of words without vectors of their own, and the counts of all words."""
 
-    table: np.ndarray  # log10 probability of a class, by context pair
-    known: np.ndarray  # log10 share of its class that goes to words seen in training
-    unseen: np.ndarray  # log10 share of its class that an unseen word gets
+    vectors: WordVectors
+    known: np.ndarray  # log10 share of the class's other words that goes to each use of one in training
+    unseen: np.ndarray  # log10 share of them that an unseen word gets
     total: int
     vocabulary: int
     hashes: np.ndarray  # of the frequent words, ascending
@@ -151,34 +278,44 @@ class LanguageModel:
     others: DataFrame = field(repr=False)  # id, n of all other words
 
 
-def learn_language_model(texts: DataFrame) -> LanguageModel:
+def most_frequent(words: DataFrame, most: int, least_uses: int = 1) -> int:
+    """The least count from which on at most ``most`` words are as frequent."""
+    sizes = words.where(F.col("n") >= least_uses).groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).toArrow()
+    fits = np.cumsum(sizes["words"].to_numpy()) <= most
+    return int(sizes["n"].to_numpy()[fits].min()) if fits.any() else 1 << 62
+
+
+def learn_language_model(texts: DataFrame, least_uses: int = 400, most_vectors: int = 1 << 15) -> LanguageModel:
     """Learn from a one-column table of texts; every text counts, null as an empty one.
 
-    An unseen word gets the share of its class that words seen once have in training. Without any
-    text all classes are equally likely.
+    Words used ``least_uses`` times or more get vectors of their own, at most ``most_vectors`` words.
+    An unseen word gets the share that words seen once have among the others of its class. Without any
+    text all classes are about equally likely.
     """
     counted = saved(count_corpus(texts), "language-model")
     words = counted.where("kind = 0")
+    border = most_frequent(words, FREQUENT_WORDS)
+    frequent = words.where(F.col("n") >= border).select("id", "class", "n").toArrow()
+    ids, classes, counts = (frequent[c].to_numpy() for c in ("id", "class", "n"))
+    own = (counts >= most_frequent(words, most_vectors, least_uses)) & (classes != END)
     facts = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum((F.col("n") == 1).cast("long")).alias("once")).collect()
     total, once = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in facts:
         total[row["class"]], once[row["class"]] = row["n"], row["once"]
-    rare = np.clip((once + 0.5) / (total + 1), 1e-9, 0.5)
+    others = total - np.bincount(classes[own], counts[own], CLASSES)
+    rare = np.clip((once + 0.5) / (others + 1), 1e-9, 0.5)
     rare[END] = 1e-12
     series = counted.where("kind = 1").select("id", "n").toArrow()  # at most CLASSES ** 3 rows
-    table = np.full((CLASSES**2, CLASSES), -math.log10(CLASSES))
+    by_class = np.zeros((3, CLASSES, WIDTH + 1), np.float32)
+    by_class[1, :, -1] = 1
     if series.num_rows:
         order = np.argsort(series["id"].to_numpy())
-        table = train_classes(series["id"].to_numpy()[order], series["n"].to_numpy()[order])
-    least = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(FREQUENT_WORDS).toArrow()
-    fits = np.cumsum(least["words"].to_numpy()) <= FREQUENT_WORDS
-    border = int(least["n"].to_numpy()[fits].min()) if fits.any() else 1 << 62
-    frequent = words.where(F.col("n") >= border).select("id", "n").toArrow()
-    ids = frequent["id"].to_numpy()
+        by_class = train_classes(series["id"].to_numpy()[order], series["n"].to_numpy()[order])
+    start, share = first_vectors(by_class, ids[own], classes[own], counts[own], total)
     order = np.argsort(ids)
     return LanguageModel(
-        table, np.log10((1 - rare) / np.maximum(total, 1)), np.log10(rare), int(total.sum()), sum(r["types"] for r in facts),
-        ids[order], frequent["n"].to_numpy()[order], words.where(F.col("n") < border).select("id", F.col("n").alias("count")),
+        train_words(texts, start, share), np.log10((1 - rare) / np.maximum(others, 1)), np.log10(rare), int(total.sum()), sum(r["types"] for r in facts),
+        ids[order], counts[order], words.where(F.col("n") < border).select("id", F.col("n").alias("count")),
     )
 
 
@@ -190,15 +327,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
     count. Rows with the same key are scored one by one and all returned.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(
-        (model.table.astype(np.float32), model.known, model.unseen, model.hashes, model.counts)
-    )
+    shared = spark.sparkContext.broadcast((model.vectors, model.known, model.hashes, model.counts))
     floor = math.log10(model.total + model.vocabulary + 1)
     words = Words(word_class)
 
     @F.arrow_udf("struct<n:long,found:long,base:double,score:double,rest:array<struct<id:long,class:int,times:int>>>")
     def score(texts: pa.Array) -> pa.Array:
-        table, known, unseen, hashes, counts = shared.value
+        vectors, known, hashes, counts = shared.value
         out = []
         for part in slices([texts]):
             numbers, sizes = words.read(part)
@@ -206,20 +341,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
             at[at == len(hashes)] = 0
             count = np.where(hashes[at] == words.hashes, counts[at], 0) if len(hashes) else np.zeros(len(at), np.int64)
             classes = words.classes[numbers]
-            tokens, begins = with_ends(classes, sizes)
-            ends = begins + sizes
-            chances = np.zeros(len(tokens))
-            chances[2:] = table[tokens[:-2] * CLASSES + tokens[1:-1], tokens[2:]]
-            chances[begins - 1] = chances[begins - 2] = 0
-            place = np.arange(len(numbers)) + np.repeat(3 * np.arange(len(sizes)) + 2, sizes)
-            own, base, found = np.zeros(len(tokens)), np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
+            units = vectors.of(words.hashes, words.classes)[numbers]
+            tokens, at = with_ends(units, sizes, vectors.first[-1] - 1)
+            heads = np.cumsum(sizes + 1) - (sizes + 1)
+            place, ends = np.arange(len(numbers)) + np.repeat(np.arange(len(sizes)), sizes), heads + sizes
+            own, base, found = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at), np.int64)
             n = count[numbers]
-            own[place] = np.where(n > 0, known[classes] + np.log10(np.maximum(n, 1)), 0)
+            shared_out = (n > 0) & (units == vectors.first[classes])
+            own[place] = np.where(shared_out, known[classes] + np.log10(np.maximum(n, 1)), 0)
             base[place], found[place] = np.log10(n + 1), n > 0
             end_count = counts[np.searchsorted(hashes, 0)] if len(hashes) and hashes[min(np.searchsorted(hashes, 0), len(hashes) - 1)] == 0 else 0
             base[ends], found[ends] = math.log10(end_count + 1), end_count > 0
-            heads = begins - 2
-            sums = [np.add.reduceat(v, heads) for v in (found, base, chances + own)]
+            sums = [np.add.reduceat(v, heads) for v in (found, base, vectors.log_chances(tokens, at) + own)]
             text_of = np.repeat(np.arange(len(sizes)), sizes)
             pairs, times = np.unique(np.stack([text_of[n == 0], numbers[n == 0]]), axis=1, return_counts=True)
             rest: list[list[dict]] = [[] for _ in sizes]

@@ -328,6 +328,28 @@ def test_language_model_counts_and_held_out_score(spark, monkeypatch):
     assert sum(x.score for x in held) > sum(x.base_score for x in held)
 
 
+def test_frequent_words_have_vectors_of_their_own(spark):
+    r = random.Random(14)
+    # the spelling of these words says nothing about what follows them
+    nouns, verbs = ([a + b + "xxx" for a in letters for b in "abcde"] for letters in ("pqr", "stu"))
+    follows = {w: (verbs[i], verbs[i - 1]) for i, w in enumerate(nouns)}
+    made = [" ".join(f"{w} {r.choice(follows[w])}" for w in r.choices(nouns, k=40)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
+    train, held = docs.where("doc_id % 5 != 1").select("text"), docs.where("doc_id % 5 = 1")
+    words, classes = (language_model.learn_language_model(train, least_uses=n) for n in (100, 1 << 40))
+    assert len(words.vectors.hashes) == 30 and len(classes.vectors.hashes) == 0
+    score = lambda model: language_model.score_texts(held, model).agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert score(words) > score(classes) + 0.1
+
+    every = np.arange(words.vectors.first[-1])
+    for _ in range(5):
+        far, near = r.choices(every.tolist(), k=2)
+        tokens = np.stack([np.full(len(every), far), np.full(len(every), near), every], axis=1).ravel()
+        assert (10 ** words.vectors.log_chances(tokens, np.arange(2, len(tokens), 3))).sum() == pytest.approx(1, abs=1e-4)
+    for c in range(language_model.CLASSES - 1):  # words without vectors share out what their class leaves them
+        assert 0 < 10 ** words.unseen[c] <= 0.5
+
+
 def test_toxicity_on_held_out_rows(spark):
     r = random.Random(6)
     clean = lambda: " ".join(r.choice(["river", "stone", "cloud", "walks", "under", "green"]) for _ in range(40))
