@@ -250,6 +250,8 @@ def train_words(texts: DataFrame, start: WordVectors, share: np.ndarray, tasks:
         begin, share = shared.value
         parts, uses = trained_on(slices(b.column(0) for b in batches), begin, share, rate, noise)
         used = np.flatnonzero(uses)
+        if not len(used):  # a task without texts
+            return
         change = (parts - begin.parts)[:, used].transpose(1, 0, 2).reshape(len(used), -1)
         lists = pa.FixedSizeListArray.from_arrays(pa.array(change.ravel()), change.shape[1]).cast(pa.list_(pa.float32()))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used].astype(np.float64)), lists], ["row", "uses", "change"])

@@ -350,6 +350,12 @@ def test_frequent_words_have_vectors_of_their_own(spark):
         assert 0 < 10 ** words.unseen[c] <= 0.5
 
 
+def test_tasks_without_texts_train_no_words(spark):
+    docs = spark.createDataFrame([(1, "one text in many parts " * 30)], "doc_id long, text string").repartition(4)
+    model = language_model.learn_language_model(docs.select("text"), least_uses=10)
+    assert language_model.score_texts(docs, model).first()["n_known"] == 151
+
+
 def test_toxicity_on_held_out_rows(spark):
     r = random.Random(6)
     clean = lambda: " ".join(r.choice(["river", "stone", "cloud", "walks", "under", "green"]) for _ in range(40))
