@@ -3,7 +3,8 @@
 The lexicon holds words and word stems that are far more frequent in toxic than in other labelled
 documents. Levenshtein automata of all terms run on the trie of the lexicon together, as one
 automaton whose states are built when a word first reaches them: most words leave it after a few
-letters. Each hit is scored by its context window, so a quoted or reported insult counts less than
+letters. Ordinary words that look like misspelled terms are told apart by how many documents use them:
+one way to misspell a term is rare beside the term itself. Each hit is scored by its context window, so a quoted or reported insult counts less than
 a direct one. A logistic model turns the sums of a document into a probability.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ QUOTES = "\"“”„«»‘’"
 REPORTING = frozenset("said says wrote writes called quoted quote quotes term word reported alleged".split())
 WINDOW = 6
 LEAST_STEM = 5
-MOST_LETTERS = 24
+LONGEST_STEM = 24
+LEAST_MISSPELLED = {"terms": 5, "stems": 6}  # letters; shorter ones have too many ordinary neighbours
 
 
 @dataclass(frozen=True)
@@ -40,17 +43,22 @@ class Term:
     stem: bool
 
 
+class Hit(NamedTuple):
+    kind: str  # terms, stems or a key of ``NEAR``
+    term: str
+    part: str  # of the word that matches: a beginning for stems, else the whole word
+
+
 class LexiconAutomaton:
     """Finds words within one edit of a term, and words that begin within one edit of a stem.
 
-    Neither ``ordinary`` words nor others that begin like them count as misspelled.
+    Neither ``ordinary`` words nor those with an ordinary beginning count as misspelled.
     """
 
     def __init__(self, terms: tuple[Term, ...], ordinary: frozenset[str] = frozenset(), edits: int = 1, max_states: int = 200_000):
         self.edits, self.max_states, self.ordinary = edits, max_states, ordinary
-        self.starts = frozenset(w[:n] for w in ordinary for n in range(1, len(w) + 1))
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, str] = {}
+        self.ends: dict[int, Term] = {}
         self.allowed: dict[int, int] = {}
         for term in terms:
             node = 0
@@ -59,12 +67,12 @@ class LexiconAutomaton:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
-            self.ends[node] = "stems" if term.stem else "terms"
-            self.allowed[node] = edits if len(term.text) >= LEAST_STEM else 0
+            self.ends[node] = term
+            self.allowed[node] = edits if len(term.text) >= LEAST_MISSPELLED["stems" if term.stem else "terms"] else 0
         self.reset()
 
     def reset(self) -> None:
-        self.known: dict[str, str | None] = {}
+        self.known: dict[str, Hit | None] = {}
         start = self.with_skips({0: 0})
         self.states, self.numbers, self.steps = [dict(start)], {start: 0}, [{}]
 
@@ -99,38 +107,42 @@ class LexiconAutomaton:
         self.steps[state][letter] = number
         return number
 
-    def match(self, word: str) -> str | None:
-        """``terms``, ``stems`` or a key of ``NEAR`` for a word that hits the lexicon."""
+    def reached(self, state: int, stem: bool) -> tuple[int, str] | None:
+        """Edits and text of the closest term, or stem, that ends in a state."""
+        ends = ((edits, self.ends[node]) for node, edits in self.states[state].items() if node in self.ends and edits <= self.allowed[node])
+        return min(((edits, term.text) for edits, term in ends if term.stem == stem), default=None)
+
+    def match(self, word: str) -> Hit | None:
+        """How a word hits the lexicon."""
         if word in self.known:
             return self.known[word]
         if len(self.known) > 500_000 or len(self.states) > self.max_states:
             self.reset()
-        state, found, near = 0, None, 0
+        self.known[word] = found = self.search(word)
+        return found
+
+    def search(self, word: str) -> Hit | None:
+        state, near = 0, None
         for n, letter in enumerate(word, start=1):
             following = self.steps[state].get(letter)
             state = self.step(state, letter) if following is None else following
             if state < 0:
                 break
-            stems = [edits for node, edits in self.states[state].items() if self.ends.get(node) == "stems" and edits <= self.allowed[node]]
-            if 0 in stems:
-                found = "stems"
-                break
-            near = n if stems else near
+            if stem := self.reached(state, True):
+                near = Hit("misspelled stem" if stem[0] else "stems", stem[1], word[:n])
+                if not stem[0]:
+                    return near
         else:
-            hits = {edits for node, edits in self.states[state].items() if self.ends.get(node) == "terms" and edits <= self.allowed[node]}
-            if hits and (0 in hits or word not in self.ordinary):
-                found = "terms" if 0 in hits else "misspelled"
-        if near and not found and word[:near] not in self.starts:
-            found = "misspelled stem"
-        self.known[word] = found
-        return found
+            if term := self.reached(state, False):
+                near = Hit("misspelled" if term[0] else "terms", term[1], word)
+        return near if near and (near.kind not in NEAR or near.part not in self.ordinary) else None
 
 
 def features(text: str, lexicon: LexiconAutomaton) -> list[float]:
     """The numbers the model sees, in the order of ``FEATURES``; all 0 for a text without hits."""
     raw = text.lower().split()
     words = [w.strip(EDGES) for w in raw]
-    hits = {w: kind for w in set(words) if (kind := lexicon.match(w))}
+    hits = {w: hit.kind for w in set(words) if (hit := lexicon.match(w))}
     sums = dict.fromkeys(FEATURES, 0.0)
     if not hits:
         return list(sums.values())
@@ -152,7 +164,7 @@ def features(text: str, lexicon: LexiconAutomaton) -> list[float]:
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: tuple[Term, ...]
-    ordinary: frozenset[str]  # words of clean texts that are an edit away from a term
+    ordinary: frozenset[str]  # words and beginnings an edit away from a term that are no insults
     weights: tuple[float, ...]  # intercept, then one weight per feature
 
 
@@ -174,33 +186,54 @@ def hit_features(text: Column | str, terms: tuple[Term, ...], ordinary: frozense
 
 
 def word_starts(text: Column | str) -> Column:
-    """The distinct words of a text, and their beginnings of ``LEAST_STEM`` letters or more."""
+    """The distinct words of a text, and their beginnings of ``LEAST_STEM`` to ``LONGEST_STEM`` letters."""
 
     @F.arrow_udf("array<struct<term:string,whole:boolean>>")
     def starts(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
-            words = {w for raw in (text.as_py() or "").lower().split() if 4 <= len(w := raw.strip(EDGES)) <= MOST_LETTERS}
-            stems = {w[:n] for w in words for n in range(LEAST_STEM, len(w))}
+            words = {w for raw in (text.as_py() or "").lower().split() if len(w := raw.strip(EDGES)) >= 4}
+            stems = {w[:n] for w in words for n in range(LEAST_STEM, min(len(w), LONGEST_STEM + 1))}
             out.append([{"term": w, "whole": w in words} for w in words | stems])
         return pa.array(out, pa.list_(pa.struct([("term", pa.string()), ("whole", pa.bool_())])))
 
     return starts(text)
 
 
-def ordinary_words(clean: DataFrame, terms: tuple[Term, ...]) -> frozenset[str]:
-    """Words of clean texts that look like misspelled terms but are ordinary words."""
+def lexicon_hits(text: Column | str, terms: tuple[Term, ...]) -> Column:
+    """The distinct hits of a text, those of ordinary words too."""
 
-    @F.arrow_udf("array<string>")
-    def near(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<kind:string,term:string,part:string>>")
+    def found(texts: pa.Array) -> pa.Array:
         lexicon = automaton(terms, frozenset())
         words = ({w.strip(EDGES) for w in (t.as_py() or "").lower().split()} for t in texts)
-        return pa.array([[w for w in ws if lexicon.match(w) in NEAR] for ws in words], pa.list_(pa.string()))
+        hits = ({hit for w in ws if (hit := lexicon.match(w))} for ws in words)
+        return pa.array([[hit._asdict() for hit in some] for some in hits], pa.list_(pa.struct([(f, pa.string()) for f in Hit._fields])))
 
-    return frozenset(r["word"] for r in clean.select(F.explode(near("text")).alias("word")).distinct().collect())
+    return found(text)
 
 
-def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_docs: int = 6, most_terms: int = 2000) -> tuple[Term, ...]:
+def ordinary_words(docs: DataFrame, labelled: DataFrame, terms: tuple[Term, ...], least_share: float = 0.05) -> frozenset[str]:
+    """Words, and beginnings of words, that look like misspelled terms but are ordinary ones.
+
+    These are all that clean labelled texts hold, and those in at least ``least_share`` as many
+    documents of the table as the term itself. The latter don't count where toxic labelled texts hold
+    them: some insults have a usual second spelling. All are an edit away from a term, so they are few.
+    """
+    if not terms:
+        return frozenset()
+    near = F.col("hit.kind").isin(*NEAR)
+    marked = labelled.select("toxic", F.explode(lexicon_hits("text", terms)).alias("hit")).where(near)
+    by_label = marked.groupBy("hit.part").agg(F.min("toxic").alias("toxic")).collect()
+    clean, toxic = ({r["part"] for r in by_label if r["toxic"] == label} for label in (0, 1))
+    hits = docs.select(F.explode(lexicon_hits("text", terms)).alias("hit")).groupBy("hit.kind", "hit.term", F.when(near, F.col("hit.part")).alias("part"))
+    counts = saved(hits.agg(F.count("*").alias("n")), "toxicity-words")
+    exact = counts.where("part IS NULL").groupBy(F.col("term").alias("exact")).agg(F.sum("n").alias("uses"))
+    usual = counts.where("part IS NOT NULL").join(exact, F.col("term") == F.col("exact")).where(F.col("n") >= least_share * F.col("uses"))
+    return frozenset(clean | {r["part"] for r in usual.select("part").distinct().collect()} - toxic)
+
+
+def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_docs: int = 6) -> tuple[Term, ...]:
     """Terms whose log odds of being in a toxic document are at least ``least_odds``."""
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -209,13 +242,13 @@ def learn_lexicon(labelled: DataFrame, least_odds: float = 3.0, least_docs: int
         F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside"), F.sum(F.col("toxic") * F.col("t.whole").cast("int")).alias("whole")
     )
     odds = F.log((F.col("inside") + 0.5) / (toxic + 1)) - F.log((F.col("outside") + 0.5) / (clean + 1))
-    found = counts.where((F.col("inside") >= least_docs) & (odds >= least_odds)).orderBy(F.desc("inside"), "term").limit(most_terms).collect()
+    found = counts.where((F.col("inside") >= least_docs) & (odds >= least_odds)).collect()
     inside = {r["term"]: r["inside"] for r in found}
     whole = {r["term"] for r in found if r["whole"] >= 0.7 * r["inside"]}
     # a beginning says no more than the longer term in which nearly all its documents have it
-    same = {t[:n] for t in inside for n in range(LEAST_STEM, len(t)) if inside[t] >= 0.9 * inside.get(t[:n], math.inf)}
+    same = {t[:n] for t in inside for n in range(LEAST_STEM, min(len(t), LONGEST_STEM + 1)) if inside[t] >= 0.9 * inside.get(t[:n], math.inf)}
     stems = {t for t in inside if t not in whole and t not in same}
-    covered = {t for t in inside if any(t[:n] in stems for n in range(LEAST_STEM, len(t)))}
+    covered = {t for t in inside if any(t[:n] in stems for n in range(LEAST_STEM, min(len(t), LONGEST_STEM + 1)))}
     return tuple(Term(t, t in stems) for t in sorted(inside) if t in stems | whole and t not in covered | same - whole)
 
 
@@ -233,7 +266,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 6000, text: str = "text", key: str = "doc_id") -> ToxicityModel:
-    """Learn lexicon and weights from ``labels`` (key, toxic 0 or 1).
+    """Learn lexicon and weights from ``labels`` (key, toxic 0 or 1), and ordinary words from all ``docs``.
 
     At most ``most_labels`` labelled rows are used, those whose keys have the least hashes; labels
     that are null count as missing. Without labels of both kinds every text scores the same.
@@ -243,7 +276,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 6000,
     pairs = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("toxic", F.col(text).alias("text"))
     labelled = saved(pairs, "toxicity-labels")
     terms = learn_lexicon(labelled)
-    ordinary = ordinary_words(labelled.where("toxic = 0"), terms)
+    ordinary = ordinary_words(docs.select(F.col(text).alias("text")), labelled, terms)
     rows = labelled.select("toxic", hit_features("text", terms, ordinary).alias("x")).collect()
     if len({r["toxic"] for r in rows}) < 2:
         share = float(np.mean([r["toxic"] for r in rows])) if rows else 0.0

@@ -384,6 +384,44 @@ def test_misspelled_stems_are_found(spark):
     assert (rows[240], rows[241]) == (1, 0)
 
 
+def test_ordinary_words_of_unlabelled_texts_are_no_misspelled_insults(spark):
+    r = random.Random(8)
+    clean = lambda: " ".join(r.choice(["river", "stone", "cloud", "walks", "under", "green"]) for _ in range(40))
+    insults = ["grobnik", "snivler", "b" + "lonk" * 8]  # made-up insults, one of them long
+    labelled = [clean() + (f" you {insults[i // 3 % 3]} {insults[i // 3 % 3 - 1]}" if i % 3 == 0 else "") for i in range(240)]
+    towns = [clean() + " near grobnin and snivlery " for _ in range(60)]  # ordinary words, an edit away
+    docs = table(spark, [*labelled, *towns, clean() + " you grobnjk snivlor", clean() + " you snivlor b" + "lonk" * 7 + "lnk"])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    rows = {x.doc_id: x.predicted for x in toxicity.score_toxicity(docs, model).collect()}
+    assert {rows[i] for i in range(240, 300)} == {0} and (rows[300], rows[301]) == (1, 1)
+
+
+def test_automaton_equals_plain_edit_distance():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, start=1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, start=1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    r = random.Random(9)
+    made = lambda least, most: "".join(r.choices("abc", k=r.randint(least, most)))
+    whole, stems = ({made(4, 9) for _ in range(12)} for _ in range(2))
+    terms = tuple(toxicity.Term(t, t in stems) for t in sorted(whole | stems))
+    lexicon = toxicity.LexiconAutomaton(terms)
+    for word in {made(0, 12) for _ in range(3000)}:
+        starts = [word[:n] for n in range(1, len(word) + 1)]
+        near = any(
+            (word == t.text or len(t.text) >= 5 and distance(word, t.text) <= 1) if not t.stem
+            else any(s == t.text or len(t.text) >= 6 and distance(s, t.text) <= 1 for s in starts)
+            for t in terms
+        )
+        assert bool(lexicon.match(word)) == near
+        assert (getattr(lexicon.match(word), "kind", "") in ("terms", "stems")) == (word in whole - stems or any(s in stems for s in starts))
+
+
 def test_addresses_with_thousands_of_digits():
     text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1 and 10.0.0.256"
     assert personal_data.pattern_spans(text) == [(0, 5006, "ip")]
