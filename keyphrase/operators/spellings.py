@@ -11,10 +11,12 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from keyphrase.plans.common import materialise
+
 LEAST_CHARS = 10
 
 
@@ -69,11 +71,13 @@ def match_spellings(counts: DataFrame) -> DataFrame:
     # the least of these is the most frequent spelling
     standing = F.struct((-F.col("n")).alias("minus_n"), "phrase")
     phrases = counts.select("phrase", "n", plain_form("phrase").alias("plain")).filter("plain <> ''")
-    forms = phrases.groupBy("plain").agg(F.min(standing).alias("best"))
-    keyed = forms.filter(F.length("plain") >= LEAST_CHARS).select("plain", "best", F.explode(edit_keys(F.col("plain"))).alias("k")).select("plain", "best", "k.*")
-    offers = keyed.groupBy("kind", "slot", "key", "side").agg(F.min("best").alias("offer"))
-    asks = keyed.select("plain", "kind", "slot", "key", F.col("match").alias("side"))
-    near = asks.join(offers, ["kind", "slot", "key", "side"]).groupBy("plain").agg(F.min("offer").alias("near"))
-    main = forms.join(near, "plain", "left").select("plain", F.least("best", F.coalesce("near", "best")).alias("main"))
-    found = phrases.join(main, "plain").filter(F.col("phrase") != F.col("main.phrase"))
+    phrases = materialise(phrases.withColumn("best", F.min(standing).over(Window.partitionBy("plain"))), "plain_phrases")
+    forms = phrases.filter((F.col("phrase") == F.col("best.phrase")) & (F.length("plain") >= LEAST_CHARS)).select("plain", "best")
+    keyed = forms.select("plain", "best", F.explode(edit_keys(F.col("plain"))).alias("k")).select("plain", "best", "k.*")
+    alike = Window.partitionBy("kind", "slot", "key")
+    offers = [F.min(F.when(F.col("side") == side, F.col("best"))).over(alike) for side in (0, 1)]
+    offered = keyed.withColumn("offer", F.when(F.col("match") == 0, offers[0]).otherwise(offers[1])).filter("offer < best")
+    near = offered.groupBy("plain").agg(F.min("offer").alias("near"))
+    main = F.coalesce("near", "best")
+    found = phrases.join(near.hint("merge"), "plain", "left").withColumn("main", main).filter(F.col("phrase") != F.col("main.phrase"))
     return found.select("phrase", F.col("main.phrase").alias("main_phrase"), "n", (-F.col("main.minus_n")).alias("main_n"))

@@ -22,6 +22,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes every broadcast of a table fail the job."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="keyphrase-test-")

@@ -57,3 +57,8 @@ def test_spellings_of_the_count_files(spark):
     counts = {r.phrase: r.n for r in bigrams.select("phrase", (F.col("bg_count") + F.col("fg_count")).alias("n")).collect()}
     found = {tuple(r) for r in count_jobs.match_phrase_spellings(spark, tables).collect()}
     assert found and found == expected(counts)
+
+
+def test_spellings_broadcast_no_table(spark, no_broadcast):
+    df = spark.createDataFrame([("golden gate", 9), ("golden gates", 2), ("Golden Gate", 3)], "phrase string, n long")
+    assert {r.phrase: r.main_phrase for r in match_spellings(df).collect()} == {"golden gates": "golden gate", "Golden Gate": "golden gate"}
