@@ -3,7 +3,8 @@
 Each round is one join and one aggregation over the edges; its result is checkpointed
 (reliably, under the checkpoint root), so lineage stays short and a lost executor only
 redoes the current round. Rounds continue until nothing changes (components) or the ranks
-stop moving (PageRank); there is no fixed round limit.
+stop moving (PageRank); there is no fixed round limit. The tables of words are merge-joined: a
+broadcast would take every one of them through the driver again in each round.
 """
 
 from __future__ import annotations
@@ -28,16 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = links.select(F.col("a").alias("word")).distinct().select("word", F.col("word").alias("label"))
     labels = labels.checkpoint(eager=True)
     while True:
-        offered = links.join(labels.withColumnRenamed("word", "a"), "a").select(F.col("b").alias("word"), "label")
+        offered = links.join(labels.withColumnRenamed("word", "a").hint("merge"), "a").select(F.col("b").alias("word"), "label")
         best = labels.unionByName(offered).groupBy("word").agg(F.min("label").alias("label"))
         best = best.checkpoint(eager=True)
         via = best.select(F.col("word").alias("label"), F.col("label").alias("next"))
-        jumped = best.join(via, "label", "left").select(
+        jumped = best.join(via.hint("merge"), "label", "left").select(
             "word", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
         previous = labels.select("word", F.col("label").alias("before"))
-        changed = jumped.join(previous, "word").filter(F.col("label") != F.col("before")).limit(1).count()
+        changed = jumped.join(previous.hint("merge"), "word").filter(F.col("label") != F.col("before")).limit(1).count()
         labels = jumped
         if changed == 0:
             return labels.select("word", F.col("label").alias("component"))
@@ -56,20 +57,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     if n == 0:
         return words.select("word", F.lit(None).cast("double").alias("rank"))
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = links.join(out, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")).checkpoint(eager=True)
-    sinks = words.join(out.withColumnRenamed("src", "word"), "word", "left_anti").checkpoint(eager=True)
-    ranks = words.select("word", F.lit(1.0 / n).alias("rank"))
+    weighted = links.join(out.hint("merge"), "src").select("src", "dst", (1.0 / F.col("out")).alias("w")).checkpoint(eager=True)
+    is_sink = F.col("out").isNull().alias("is_sink")
+    ranks = words.join(out.withColumnRenamed("src", "word").hint("merge"), "word", "left").select("word", is_sink, F.lit(1.0 / n).alias("rank"))
+    ranks = ranks.checkpoint(eager=True)
+    dangling = ranks.filter("is_sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     while True:
-        dangling = sinks.join(ranks, "word").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
-        flow = weighted.join(ranks.withColumnRenamed("word", "src"), "src").groupBy("dst").agg(
+        flow = weighted.join(ranks.withColumnRenamed("word", "src").hint("merge"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("inflow")
         )
-        new = words.join(flow.withColumnRenamed("dst", "word"), "word", "left").select(
-            "word",
+        new = ranks.join(flow.withColumnRenamed("dst", "word").hint("merge"), "word", "left").select(
+            "word", "is_sink", F.col("rank").alias("before"),
             (F.lit((1.0 - damping) / n) + damping * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         ).checkpoint(eager=True)
-        before = ranks.select("word", F.col("rank").alias("before"))
-        moved = new.join(before, "word").agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("before"))).collect()[0][0]
-        ranks = new
-        if moved is None or moved < tolerance:
-            return ranks
+        moved, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("before")), F.coalesce(F.sum(F.when(F.col("is_sink"), F.col("rank"))), F.lit(0.0))
+        ).first()
+        ranks = new.drop("before")
+        if moved < tolerance:
+            return ranks.select("word", "rank")

@@ -61,3 +61,8 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
     for w, v in want.items():
         assert got[w] == pytest.approx(v, rel=1e-6)
+
+
+def test_ranks_and_components_broadcast_no_table(spark, no_broadcast):
+    df = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    assert pagerank(df).count() == connected_components(df).count() == 2
