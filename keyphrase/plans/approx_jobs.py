@@ -54,12 +54,13 @@ def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20,
 
     Every bigram of a Misra-Gries summary of the foreground is scored. Its background count and the
     foreground counts of its words come from count-min sketches; token totals are exact sums and
-    vocabulary sizes HyperLogLog++ estimates. A bigram with smoothed foreground probability p
+    vocabulary sizes HyperLogLog estimates. A bigram with smoothed foreground probability p
     scores at most p * (2 ln D + ln B), with D and B the denominators of word and background
     probabilities. While a bigram outside the summary could still beat the k-th best, the summary
     is built again with ten times the ``counters``.
     """
-    rows = drop_stop_phrases(parsed_rows(spark, tables_dir)).select("phrase", "period", "n")
+    # the rows are read for every sketch, but their lines are parsed once
+    rows = materialise(drop_stop_phrases(parsed_rows(spark, tables_dir)).select("phrase", "period", "n"), "count_rows")
     fg = foreground_flag(DEFAULT_FOREGROUND)
     big = F.col("phrase").contains(" ")
     totals = A.approx_corpus_stats(rows, fg).collect()[0].asDict()
@@ -71,7 +72,7 @@ def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20,
     foreground = totals["total_fg_bigrams"] + totals["unique_fg_bigrams"]
     highest = 2 * math.log(max(words, 1)) + math.log(max(background, 1))
     while True:
-        heavy = A.heavy_hitters(fg_bigrams, counters)
+        heavy = materialise(A.heavy_hitters(fg_bigrams, counters), "heavy_bigrams")
         best = materialise(top_k(_score_estimates(heavy, bg_sketch, word_sketch, totals), k), "top_phrases")
         missed = totals["total_fg_bigrams"] / (counters + 1)
         weakest = best.agg(F.min("score"), F.count(F.lit(1))).first()

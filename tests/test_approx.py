@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyphrase.operators.approx import heavy_hitters
 from keyphrase.plans import approx_jobs, count_jobs, score_jobs
+from keyphrase.plans.common import parsed_rows
 from tests.conftest import sf_dir
 
 
@@ -79,3 +80,17 @@ def test_sketch_top_phrases_recover_exact_top(spark):
     est = {r.phrase for r in approx_jobs.approx_top_phrases_sketch(spark, tables).collect()}
     exact = {r.phrase for r in score_jobs.top_phrases(spark, tables).collect()}
     assert len(est) == 20 and len(est & exact) >= 18
+
+
+def test_sketches_parse_the_count_lines_once(spark, monkeypatch):
+    rows = parsed_rows(spark, sf_dir("sf0.001")).select("phrase", "period", "n")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(approx_jobs, "parsed_rows", lambda *_: rows.mapInArrow(counted, rows.schema))
+    assert approx_jobs.approx_top_phrases_sketch(spark, "").count() == 20
+    assert seen.value == rows.count()
