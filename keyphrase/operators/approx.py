@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,26 +23,27 @@ VOCAB_RSD = 0.005  # relative standard deviation of the distinct-count estimates
 
 
 def distinct_estimate(value: Column, rsd: float) -> Column:
-    """Estimated number of different non-null values; the sketch has a power of two of registers."""
+    """Estimated number of different non-null values, by a sketch whose registers don't fill the aggregation's rows."""
     log_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     hashed = F.when(value.isNotNull(), F.xxhash64(value))
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_registers)), F.lit(0))
 
 
-def approx_corpus_stats(rows: DataFrame, fg: F.Column, rsd: float = VOCAB_RSD) -> DataFrame:
+def approx_corpus_stats(rows: DataFrame, fg: F.Column, rsd: float = VOCAB_RSD, distinct: Callable[[Column, float], Column] = F.approx_count_distinct) -> DataFrame:
     """The six corpus totals in one pass over stop-filtered rows (``phrase, period, n``).
 
     Token totals are exact sums; vocabulary sizes are HyperLogLog estimates. Both bigram
-    sizes come from the same sketch, so they are equal, as the exact values are.
+    sizes come from the same sketch, so they are equal, as the exact values are. ``distinct``
+    estimates the number of different values.
     """
     big = F.col("phrase").contains(" ")
-    bigrams = distinct_estimate(F.when(big, F.col("phrase")), rsd)
+    bigrams = distinct(F.when(big, F.col("phrase")), rsd)
     return rows.agg(
         F.coalesce(F.sum(F.when(big & ~fg, F.col("n"))), F.lit(0)).cast("bigint").alias("total_bg_bigrams"),
         F.coalesce(F.sum(F.when(big & fg, F.col("n"))), F.lit(0)).cast("bigint").alias("total_fg_bigrams"),
         F.coalesce(F.sum(F.when(~big & fg, F.col("n"))), F.lit(0)).cast("bigint").alias("total_fg_unigrams"),
         bigrams.alias("_bigrams"),
-        distinct_estimate(F.when(~big, F.col("phrase")), rsd).cast("bigint").alias("unique_fg_unigrams"),
+        distinct(F.when(~big, F.col("phrase")), rsd).cast("bigint").alias("unique_fg_unigrams"),
     ).select(
         "total_bg_bigrams", "total_fg_bigrams", "total_fg_unigrams",
         F.col("_bigrams").cast("bigint").alias("unique_bg_bigrams"),
@@ -55,8 +56,8 @@ def approx_vocabulary_by_period(rows: DataFrame, rsd: float = VOCAB_RSD) -> Data
     """Per period, estimated distinct unigram and bigram phrases (zero-count rows included)."""
     big = F.col("phrase").contains(" ")
     return rows.groupBy("period").agg(
-        distinct_estimate(F.when(~big, F.col("phrase")), rsd).cast("bigint").alias("approx_unigrams"),
-        distinct_estimate(F.when(big, F.col("phrase")), rsd).cast("bigint").alias("approx_bigrams"),
+        F.approx_count_distinct(F.when(~big, F.col("phrase")), rsd).cast("bigint").alias("approx_unigrams"),
+        F.approx_count_distinct(F.when(big, F.col("phrase")), rsd).cast("bigint").alias("approx_bigrams"),
     )
 
 

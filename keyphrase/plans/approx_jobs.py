@@ -63,7 +63,7 @@ def approx_top_phrases_sketch(spark: SparkSession, tables_dir: str, k: int = 20,
     rows = materialise(drop_stop_phrases(parsed_rows(spark, tables_dir)).select("phrase", "period", "n"), "count_rows")
     fg = foreground_flag(DEFAULT_FOREGROUND)
     big = F.col("phrase").contains(" ")
-    totals = A.approx_corpus_stats(rows, fg).collect()[0].asDict()
+    totals = A.approx_corpus_stats(rows, fg, distinct=A.distinct_estimate).collect()[0].asDict()
     fg_bigrams = rows.filter(big & fg).select("phrase", "n")
     bg_sketch = materialise(A.count_min_sketch(rows.filter(big & ~fg), "phrase", "n"), "background_sketch")
     word_sketch = materialise(A.count_min_sketch(rows.filter(~big & fg), "phrase", "n"), "word_sketch")
