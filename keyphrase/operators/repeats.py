@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from keyphrase.plans.common import materialise
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
 BASES = (911382323, 972663749, 1000003, 69069069)
 PLACE_BITS = 25  # words of one text, at most
+WORDS_AT_ONCE = 100_000  # a word takes some hundred bytes while its runs are keyed
 RUN = "text_id bigint, start int, words int, key bigint, key2 bigint, before bigint, after bigint, is_first int"
 
 
@@ -57,6 +59,14 @@ class RunKeys:
         return parts[0] << 31 | parts[1], parts[2] << 31 | parts[3]
 
 
+def few_words(batch: pa.RecordBatch, most: int = WORDS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts that begin within ``most`` words each; no text is cut."""
+    lengths = batch.column("word_values").value_lengths().to_numpy(zero_copy_only=False)
+    part = (np.cumsum(lengths) - lengths) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def runs(texts: DataFrame, least: int, most: int) -> DataFrame:
     """One row per run of ``least`` to ``most`` words that begins at one of a text's ``starts`` (null: anywhere).
 
@@ -65,7 +75,7 @@ def runs(texts: DataFrame, least: int, most: int) -> DataFrame:
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(few_words, batches)):
             ids, values, sizes, starts = batch.columns
             lengths = values.value_lengths().to_numpy(zero_copy_only=False)
             offsets = np.cumsum(lengths) - lengths

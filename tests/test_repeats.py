@@ -4,9 +4,10 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from keyphrase.operators.repeats import repeated_phrases
+from keyphrase.operators.repeats import few_words, repeated_phrases
 from keyphrase.plans import passage_jobs
 from tests.conftest import sf_dir
 
@@ -52,3 +53,13 @@ def test_repeats_of_passages(spark, monkeypatch):
     monkeypatch.setattr(passage_jobs, "all_passages", lambda *_: short)
     rows = passage_jobs.repeated_phrases(spark, tables).collect()
     assert rows and {tuple(r) for r in rows} == every_repeat([r.text for r in short.collect()])
+
+
+def test_few_words_are_keyed_at_once():
+    sizes = [300, 0, 70, 90, 5, 5, 1000, 1, 99]
+    rows = {"text_id": list(range(len(sizes))), "word_values": [list(range(n)) for n in sizes]}
+    batch = pa.RecordBatch.from_pydict(rows)
+    parts = list(few_words(batch, 100))
+    assert pa.Table.from_batches(parts).to_pydict() == rows
+    assert all(sum(map(len, part["word_values"].to_pylist()[:-1])) < 100 for part in parts)
+    assert list(few_words(batch.slice(0, 0), 100)) == []
