@@ -10,6 +10,7 @@ from keyphrase.operators.foregrounds import score_foregrounds
 from keyphrase.operators.growing import grow_phrases
 from keyphrase.operators.ngrams import count_ngrams
 from keyphrase.operators.tagging import score_used_phrases, tag_texts
+from keyphrase.session import spread_scan
 
 TEXTS = [
     (1, "1960", "The space race, the space race! New york in space."),
@@ -54,3 +55,17 @@ def test_fixed_expression_of_four_words_is_found(spark):
     rows += [(100, None), (101, ""), (102, "ha " * 40)]
     found = grow_phrases(spark.createDataFrame(rows, "id bigint, text string"), "id", min_count=10, min_lift=2.5)
     assert [(r.phrase, r.words, r.n) for r in found.filter(F.col("phrase").contains("moon")).collect()] == [("blue moon over prague", 4, 60)]
+
+
+def test_rows_of_one_row_group_are_dealt_to_all_tasks(spark, tmp_path):
+    path = str(tmp_path / "texts")
+    spark.range(4000).selectExpr("id", "sha2(string(id), 512) text").coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")  # more splits than cores, all but one empty
+    try:
+        dealt = spread_scan(spark.read.parquet(path))
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert dealt.columns == ["id", "text"] and sum(sizes) == 4000
+        assert max(sizes) < 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
