@@ -10,14 +10,16 @@ foreground (odd labels included) is background.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyphrase.functions import scores as S
 from keyphrase.functions.words import DEFAULT_STOP_WORDS, first_word, is_bigram, second_word
 from keyphrase.operators.counts import drop_stop_phrases
+from keyphrase.operators.scoring import top_k_per_group
+from keyphrase.plans.common import materialise
 from keyphrase.schemas import CORPUS_STATS_COLUMNS
 
 BLOCK = 100  # labels whose counts share one row; more labels are scored block by block
@@ -60,10 +62,8 @@ def foreground_stats(counts: DataFrame, k: int) -> dict[str, list[int]]:
     }
 
 
-def score_foregrounds_from_counts(counts: DataFrame, foregrounds: Sequence[str]) -> DataFrame:
-    """``foreground, phrase, score, phraseness, informativeness`` from ``foreground_counts``."""
-    k = len(foregrounds)
-    stats = foreground_stats(counts, k)
+def with_word_counts(counts: DataFrame, k: int) -> DataFrame:
+    """``phrase, total, fg, fg_x, fg_y``: each bigram with the arrays of its own and its words' counts."""
     zeros = F.array_repeat(F.lit(0).cast("bigint"), k)
     unigrams = counts.filter(~F.col("is_bigram"))
     ux = unigrams.select(F.col("phrase").alias("x"), F.col("fg").alias("fg_x_all"))
@@ -72,35 +72,60 @@ def score_foregrounds_from_counts(counts: DataFrame, foregrounds: Sequence[str])
         "phrase", first_word("phrase").alias("x"), second_word("phrase").alias("y"), "total", "fg"
     )
     joined = bigrams.join(ux, "x", "left").join(uy, "y", "left")
-    zipped = joined.select(
-        "phrase", "total",
-        F.posexplode(
-            F.arrays_zip(
-                F.col("fg").alias("fg_xy"),
-                F.coalesce("fg_x_all", zeros).alias("fg_x"),
-                F.coalesce("fg_y_all", zeros).alias("fg_y"),
-            )
-        ).alias("i", "c"),
-    )
+    return joined.select("phrase", "total", "fg", F.coalesce("fg_x_all", zeros).alias("fg_x"), F.coalesce("fg_y_all", zeros).alias("fg_y"))
+
+
+def _parts_of_score(total: Column, fg_xy: Column, fg_x: Column, fg_y: Column, t: Mapping[str, Column]) -> tuple[Column, Column]:
+    """Phraseness and informativeness for one foreground."""
+    lp_fg = S.log_p_fg(fg_xy, t)
+    return S.phraseness(lp_fg, S.log_p_indep(fg_x, fg_y, t)), S.informativeness(lp_fg, S.log_p_bg(total - fg_xy, t))
+
+
+def score_bigrams(bigrams: DataFrame, foregrounds: Sequence[str], stats: Mapping[str, list[int]]) -> DataFrame:
+    """``foreground, phrase, score, phraseness, informativeness`` of bigrams ``with_word_counts``."""
+    zipped = bigrams.select("phrase", "total", F.posexplode(F.arrays_zip(F.col("fg").alias("fg_xy"), "fg_x", "fg_y")).alias("i", "c"))
     idx = F.col("i") + 1
     t = {name: F.element_at(F.array(*[F.lit(v).cast("bigint") for v in stats[name]]), idx) for name in CORPUS_STATS_COLUMNS}
-    fg_xy, fg_x, fg_y = F.col("c.fg_xy"), F.col("c.fg_x"), F.col("c.fg_y")
-    bg_xy = F.col("total") - fg_xy
-    lp_fg = S.log_p_fg(fg_xy, t)
-    lp_indep = S.log_p_indep(fg_x, fg_y, t)
-    lp_bg = S.log_p_bg(bg_xy, t)
+    phraseness, informativeness = _parts_of_score(F.col("total"), F.col("c.fg_xy"), F.col("c.fg_x"), F.col("c.fg_y"), t)
     labels = F.array(*[F.lit(f) for f in foregrounds])
     scored = zipped.select(
-        F.element_at(labels, idx).alias("foreground"),
-        "phrase",
-        S.phraseness(lp_fg, lp_indep).alias("phraseness"),
-        S.informativeness(lp_fg, lp_bg).alias("informativeness"),
+        F.element_at(labels, idx).alias("foreground"), "phrase", phraseness.alias("phraseness"), informativeness.alias("informativeness")
     )
     return scored.select(
         "foreground", "phrase", (F.col("phraseness") + F.col("informativeness")).alias("score"), "phraseness", "informativeness"
     )
 
 
+def score_foregrounds_from_counts(counts: DataFrame, foregrounds: Sequence[str]) -> DataFrame:
+    """``foreground, phrase, score, phraseness, informativeness`` from ``foreground_counts``."""
+    k = len(foregrounds)
+    return score_bigrams(with_word_counts(counts, k), foregrounds, foreground_stats(counts, k))
+
+
+def top_foreground_phrases(rows: DataFrame, foregrounds: Sequence[str], k: int, stop_words: Iterable[str | None] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """The ``k`` best bigrams of each foreground, ranked from 1; the same rows as ranking all of ``score_foregrounds``.
+
+    Ranking sorts every score of every foreground. So a border is found first: bigrams are dealt into
+    groups, and the k-th highest of the groups' best scores can't be above the k-th highest score of
+    all. Only bigrams that reach the border of a foreground are ranked.
+    """
+    counts = materialise(foreground_counts(drop_stop_phrases(rows, stop_words), foregrounds), "foreground_counts")
+    stats = foreground_stats(counts, len(foregrounds))
+    bigrams = materialise(with_word_counts(counts, len(foregrounds)), "foreground_bigrams")
+    scores = []
+    for i in range(len(foregrounds)):
+        t = S.stat_literals({name: stats[name][i] for name in CORPUS_STATS_COLUMNS})
+        phraseness, informativeness = _parts_of_score(F.col("total"), F.col("fg")[i], F.col("fg_x")[i], F.col("fg_y")[i], t)
+        scores.append(phraseness + informativeness)
+    group = F.pmod(F.hash("phrase"), F.lit(50 * k))
+    best = bigrams.groupBy(group.alias("group")).agg(*[F.max(s).alias(f"best{i}") for i, s in enumerate(scores)]).collect()
+    reaches = F.lit(False)
+    for i, score in enumerate(scores):
+        highest = sorted((row[f"best{i}"] for row in best if row[f"best{i}"] is not None), reverse=True)
+        reaches = reaches | (score >= highest[k - 1] if len(highest) >= k else score.isNotNull())
+    return top_k_per_group(score_bigrams(bigrams.filter(reaches), foregrounds, stats), "foreground", k)
+
+
 def score_foregrounds(
     rows: DataFrame,
     foregrounds: Sequence[str],

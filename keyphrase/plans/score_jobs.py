@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from keyphrase.operators import judgments as J
 from keyphrase.operators.bootstrap import bootstrap_scores
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases
-from keyphrase.operators.foregrounds import decade_labels, score_foregrounds
+from keyphrase.operators.foregrounds import decade_labels, score_foregrounds, top_foreground_phrases
 from keyphrase.operators.ordering import rank_rows
-from keyphrase.operators.scoring import top_k, top_k_per_group
+from keyphrase.operators.scoring import top_k
 from keyphrase.plans.common import count_lines, parsed_rows
 from keyphrase.plans.pipeline import StageLayout, run_pipeline, run_stages, sift_count_lines
 from keyphrase.session import new_scratch_dir
@@ -134,7 +134,7 @@ def score_every_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_phrases_per_decade(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten best key phrases of each decade, each scored against all other periods."""
-    return top_k_per_group(score_every_decade(spark, tables_dir), "foreground", k)
+    return top_foreground_phrases(parsed_rows(spark, tables_dir), decade_labels(), k)
 
 
 def phrase_rank_shift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyphrase.functions.words import WORD
 from keyphrase.operators import growing, tagging
 from keyphrase.operators import passages as P
 from keyphrase.operators.counts import drop_stop_phrases
-from keyphrase.operators.foregrounds import label_blocks, score_foregrounds
+from keyphrase.operators.foregrounds import label_blocks, top_foreground_phrases
 from keyphrase.operators.ngrams import count_ngrams, ngram_occurrences
-from keyphrase.operators.scoring import top_k, top_k_per_group
+from keyphrase.operators.scoring import top_k
 from keyphrase.plans.common import materialise
 from keyphrase.plans.passage_jobs import all_passages
 from keyphrase.plans.pipeline import StageLayout, run_pipeline
@@ -63,15 +64,14 @@ def find_phrases_by_source(spark: SparkSession, tables_dir: str, source: str = "
 
 def top_phrases_per_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most characteristic phrases of each language, each against all the others."""
-    docs = _texts(spark, tables_dir, "documents")
-    counts = materialise(count_ngrams(docs, "text", "lang"), "language_counts")
+    docs = read_table(spark, tables_dir, "documents")
+    worded = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
     # a label that nothing carries gives an empty table its columns
-    languages = sorted(r.period for r in counts.select("period").distinct().collect()) or [""]
-    best = [
-        top_k_per_group(score_foregrounds(counts, block, stage_path=new_scratch_dir(spark, "languages")), "foreground", k)
-        for block in label_blocks(languages)
-    ]
-    return reduce(DataFrame.unionByName, best)
+    blocks = label_blocks(sorted(r.lang for r in worded.select("lang").distinct().collect()) or [""])
+    rows = ngram_occurrences(spread_scan(docs), "text", "lang")
+    if len(blocks) > 1:  # the texts are cut into words once, not once a block
+        rows = materialise(count_ngrams(spread_scan(docs), "text", "lang"), "language_counts")
+    return reduce(DataFrame.unionByName, [top_foreground_phrases(rows, block, k) for block in blocks])
 
 
 def duplicate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from keyphrase.functions.words import is_bigram
 from keyphrase.operators.counts import drop_stop_phrases
-from keyphrase.operators.foregrounds import score_foregrounds
+from keyphrase.operators.foregrounds import score_foregrounds, top_foreground_phrases
 from keyphrase.operators.growing import grow_phrases
 from keyphrase.operators.ngrams import count_ngrams
+from keyphrase.operators.scoring import top_k_per_group
 from keyphrase.operators.tagging import score_used_phrases, tag_texts
 from keyphrase.session import spread_scan
 
@@ -57,6 +58,19 @@ def test_fixed_expression_of_four_words_is_found(spark):
     assert [(r.phrase, r.words, r.n) for r in found.filter(F.col("phrase").contains("moon")).collect()] == [("blue moon over prague", 4, 60)]
 
 
+def test_best_phrases_of_each_foreground_are_those_of_a_full_ranking(spark):
+    rng = random.Random(3)
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
+    rows = [(" ".join(rng.choices(words, k=2)), rng.choice("ab"), rng.randint(1, 3)) for _ in range(3000)]
+    rows += [(word, rng.choice("ab"), 5) for word in words] + [("new york", "c", 1), ("york", "c", 1)]
+    counts = spark.createDataFrame(rows, "phrase string, period string, n bigint")
+    for labels in (["a", "b", "c"], ["a", "none"]):
+        full = top_k_per_group(score_foregrounds(counts, labels), "foreground", 4)
+        found = top_foreground_phrases(counts, labels, 4)
+        assert found.columns == full.columns
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, full.collect()))
+
+
 def test_rows_of_one_row_group_are_dealt_to_all_tasks(spark, tmp_path):
     path = str(tmp_path / "texts")
     spark.range(4000).selectExpr("id", "sha2(string(id), 512) text").coalesce(1).write.parquet(path)
