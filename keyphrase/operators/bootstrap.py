@@ -2,8 +2,9 @@
 
 For every replicate each file gets an independent Poisson(1) weight, drawn from a hash of the
 file's identity, the replicate number and a seed: the resample is the same after a task retry.
-Counts are summed per phrase and file first, so a phrase that fills much of the input sends one
-row per file on to the weighted sums. A phrase whose files all draw 0 counts as unused in that
+The weights are drawn once a file, not once a phrase and file. Counts are summed per phrase and
+file first, so a phrase that fills much of the input sends one row per file on to the weighted
+sums. A phrase whose files all draw 0 counts as unused in that
 replicate; the vocabulary sizes stay those of the whole corpus.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from keyphrase.functions import scores as S
 from keyphrase.functions.words import DEFAULT_STOP_WORDS, first_word, is_bigram, second_word
 from keyphrase.operators.counts import DEFAULT_FOREGROUND, drop_stop_phrases, foreground_flag
+from keyphrase.plans.common import materialise
 
 # P(K <= k) for K ~ Poisson(1), k = 0..11: e^-1 * sum_{j<=k} 1/j!
 POISSON_1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
@@ -31,6 +33,13 @@ def poisson_weights(identity: Sequence[str], replicates: int, seed: int) -> Colu
     return F.transform(uniform, lambda u: F.size(F.filter(F.lit(POISSON_1_CDF), lambda p: p <= u)))
 
 
+def file_weights(counts: DataFrame, identity: Sequence[str], replicates: int, seed: int) -> DataFrame:
+    """``file, w``: each file's weights in all replicates, after a 1 for the plain counts."""
+    files = counts.select(F.struct(*identity).alias("file")).distinct()
+    draws = poisson_weights([f"file.{c}" for c in identity], replicates, seed)
+    return files.select("file", F.concat(F.array(F.lit(1)), draws).alias("w"))
+
+
 def bootstrap_scores(
     rows: DataFrame,
     identity: Sequence[str] = ("source", "shard"),
@@ -48,7 +57,9 @@ def bootstrap_scores(
     by_file = drop_stop_phrases(rows, DEFAULT_STOP_WORDS).groupBy("phrase", *identity).agg(
         F.sum(F.when(fg, F.col("n")).otherwise(0)).alias("fg"), F.sum(F.when(~fg, F.col("n")).otherwise(0)).alias("bg")
     )
-    drawn = by_file.withColumn("w", F.concat(F.array(F.lit(1)), poisson_weights(identity, replicates, seed)))
+    by_file = materialise(by_file, "file_counts")
+    weights = materialise(file_weights(by_file, identity, replicates, seed), "file_weights")
+    drawn = by_file.join(weights, F.struct(*identity).eqNullSafe(F.col("file")))
     # place 0 holds the plain counts, the others one replicate each
     places = range(replicates + 1)
     sums = {side: F.array(*[F.sum(F.col(side).cast("double") * F.col("w")[b]) for b in places]) for side in ("fg", "bg")}

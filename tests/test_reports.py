@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyphrase.operators.bootstrap import bootstrap_scores, poisson_weights
+from keyphrase.operators.bootstrap import bootstrap_scores, file_weights, poisson_weights
 from keyphrase.operators.ordering import dominated_counts
 from keyphrase.operators.quality import learn_weights, predicted_acceptance
 from keyphrase.plans import quality_jobs, saved_runs, score_jobs, sql_checks
@@ -41,6 +41,13 @@ def test_no_files(spark):
     assert dominated_counts(none, "source", "shard", "at", "ahead").collect() == []
 
 
+def test_bootstrap_weights_are_drawn_once_a_file(spark):
+    counts = spark.createDataFrame([(f"p{i}", "s", i % 3 or None) for i in range(30)], "phrase string, source string, shard int")
+    drawn = file_weights(counts, ("source", "shard"), 5, 17).collect()
+    each = counts.select("source", "shard", poisson_weights(("source", "shard"), 5, 17).alias("w")).distinct().collect()
+    assert len(drawn) == 3 and {(*r.file, *r.w) for r in drawn} == {(r.source, r.shard, 1, *r.w) for r in each}
+
+
 def test_bootstrap_interval_matches_plain_python(spark):
     # made-up counts in seven files; one phrase occurs in a single file
     rng = random.Random(5)
