@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyphrase.functions.words import is_bigram
 from keyphrase.operators.counts import drop_stop_phrases
 from keyphrase.operators.foregrounds import score_foregrounds, top_foreground_phrases
-from keyphrase.operators.growing import grow_phrases
+from keyphrase.operators.growing import count_uses, grow_phrases
 from keyphrase.operators.ngrams import count_ngrams
 from keyphrase.operators.scoring import top_k_per_group
 from keyphrase.operators.tagging import score_used_phrases, tag_texts
@@ -58,6 +58,15 @@ def test_fixed_expression_of_four_words_is_found(spark):
     assert [(r.phrase, r.words, r.n) for r in found.filter(F.col("phrase").contains("moon")).collect()] == [("blue moon over prague", 4, 60)]
 
 
+def test_only_what_joining_changed_is_counted_again(spark):
+    rows = [(["new york", "is", "new"], ["new", "york", "is", "new"]), (["a", "b", "a", "b"], None)]
+    found = count_uses(spark.createDataFrame(rows, "tokens array<string>, before array<string>").coalesce(1)).filter("n <> 0")
+    assert {(r.a, r.b): r.n for r in found.collect()} == {
+        ("new york", None): 1, ("new", None): -1, ("york", None): -1, ("new york", "is"): 1, ("new", "york"): -1, ("york", "is"): -1,
+        ("a", None): 2, ("b", None): 2, ("a", "b"): 2, ("b", "a"): 1,
+    }
+
+
 def test_best_phrases_of_each_foreground_are_those_of_a_full_ranking(spark):
     rng = random.Random(3)
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
