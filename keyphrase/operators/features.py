@@ -1,8 +1,9 @@
 """Word lookups: the words of each bigram joined to their unigram counts.
 
 ``x`` is the text before a bigram's first space, ``y`` the text after it up to the next space.
-The unigram table grows with the vocabulary, so no broadcast is forced: adaptive execution
-picks broadcast or sort-merge by measured size and splits skewed (hot-word) partitions.
+The unigram table grows with the vocabulary, so no broadcast is forced. Both tables are shuffled by
+word and each task hashes its part of the unigrams. The bigrams, many more and crowded at hot words,
+pass by without being sorted, so a task's memory doesn't grow with them.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def word_bigram_index(counts: DataFrame) -> DataFrame:
 def _unigram_lookup(counts: DataFrame, word: str, bg: str, fg: str) -> DataFrame:
     return unigram_rows(counts).select(
         F.col("phrase").alias(word), F.col("bg_count").alias(bg), F.col("fg_count").alias(fg)
-    )
+    ).hint("shuffle_hash")
 
 
 def word_counts(counts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from keyphrase.functions.words import is_bigram
 from keyphrase.operators.counts import drop_stop_phrases
+from keyphrase.operators.features import bigram_features
 from keyphrase.operators.foregrounds import score_foregrounds, top_foreground_phrases
 from keyphrase.operators.growing import count_uses, grow_phrases
 from keyphrase.operators.ngrams import count_ngrams
@@ -58,6 +59,15 @@ def test_fixed_expression_of_four_words_is_found(spark):
     assert [(r.phrase, r.words, r.n) for r in found.filter(F.col("phrase").contains("moon")).collect()] == [("blue moon over prague", 4, 60)]
 
 
+def test_bigrams_are_not_sorted_to_look_up_their_words(spark):
+    rows = [("new york", True, 2, 3), ("new moon", True, 1, 0), ("new", False, 5, 4), ("york", False, 2, 3)]
+    columns = "phrase string, is_bigram boolean, bg_count bigint, fg_count bigint"
+    features = bigram_features(spark.createDataFrame(rows, columns))
+    plan = features._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert {tuple(r) for r in features.collect()} == {("new york", 5, 4, 2, 3, 2, 3), ("new moon", 5, 4, 1, 0, 0, 0)}
+
+
 def test_only_what_joining_changed_is_counted_again(spark):
     rows = [(["new york", "is", "new"], ["new", "york", "is", "new"]), (["a", "b", "a", "b"], None)]
     found = count_uses(spark.createDataFrame(rows, "tokens array<string>, before array<string>").coalesce(1)).filter("n <> 0")
