@@ -10,9 +10,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +248,18 @@ def test_shared_passages_are_found(spark):
         assert abs(found[i].begin - begin) <= 8 and abs(found[i].end - end) <= 8 and 3 in found[i].others
 
 
+def test_seeds_of_many_texts_take_little_memory():
+    r = random.Random(5)
+    texts = [" ".join("".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(1000)) for _ in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["key", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in passage_dedup.text_seeds(iter([batch]))) > 100_000
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_two_passages_of_the_same_document_are_found(spark):
     r = random.Random(6)
     w = lambda n: ["".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
