@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,8 +37,8 @@ FREQUENT_WORDS = 1 << 20
 COUNTED_AT_ONCE = 500_000
 WIDTH = 15  # of the vectors; one more column holds the bias
 BATCH = 1024
-SCORED_AT_ONCE = 1 << 15
-SCORES_AT_ONCE = 1 << 22
+ROWS_AT_ONCE = 1 << 10
+RIVALS_AT_ONCE = 1 << 7
 
 
 def word_class(word: bytes) -> int:
@@ -68,30 +67,27 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             columns = [pa.array(np.full(len(ids), kind, np.int8)), pa.array(ids), pa.array(classes.astype(np.int32)), pa.array(n)]
             return pa.RecordBatch.from_arrays(columns, ["kind", "id", "class", "n"])
 
-        counts: Counter = Counter()
+        counts = np.zeros(0, np.int64)  # by word number
+        n_texts = 0
         series = np.zeros(CLASSES**3, np.int64)
-        words = Words(word_class)
+        words = Words(word_class, 2 * COUNTED_AT_ONCE)  # emptied here, with its counts
         for texts in slices(b.column(0) for b in batches):
             if len(counts) > COUNTED_AT_ONCE:
-                yield flushed(counts, table)
+                yield table(0, words.hashes, words.classes, counts)
+                words.clear()
+                counts = counts[:0]
             numbers, sizes = words.read(texts)
-            unique, n = np.unique(numbers, return_counts=True)
-            counts.update(dict(zip(zip(words.hashes[unique].tolist(), words.classes[unique].tolist()), n.tolist())))
-            counts[(0, END)] += len(texts)
+            more = np.bincount(numbers, minlength=len(words.hashes))
+            more[: len(counts)] += counts
+            counts, n_texts = more, n_texts + len(texts)
             tokens, at = with_ends(words.classes[numbers], sizes, END)
             keys = (tokens[at - 2] * CLASSES + tokens[at - 1]) * CLASSES + tokens[at]
             series += np.bincount(keys, minlength=CLASSES**3)
-        if counts:
-            yield flushed(counts, table)
+        if n_texts:
+            yield table(0, np.append(words.hashes, 0), np.append(words.classes, END), np.append(counts, n_texts))
         if (seen := np.flatnonzero(series)).size:
             yield table(1, seen, np.zeros(len(seen)), series[seen])
 
-    def flushed(counts: Counter, table) -> pa.RecordBatch:
-        ids, classes = (np.array(c, np.int64) for c in zip(*counts))
-        out = table(0, ids, classes, np.fromiter(counts.values(), np.int64, len(counts)))
-        counts.clear()
-        return out
-
     rows = texts.mapInArrow(count, "kind tinyint, id long, class int, n long")
     return rows.groupBy("kind", "id", "class").agg(F.sum("n").alias("n"))
 
@@ -122,13 +118,18 @@ def contrast(parts: np.ndarray, squares: np.ndarray, far: np.ndarray, near: np.n
         row = row[order]
         begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         row, change = row[begins], np.add.reduceat(change.take(order, 0), begins)
-        square[row] += change * change
-        part[row] += rate * change / np.sqrt(square[row])
+        seen = square.take(row, 0) + change * change
+        square[row] = seen
+        part[row] += rate * change / np.sqrt(seen)
 
 
-def drawn(upto: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
-    """``n`` places drawn by the shares whose running total is ``upto``."""
-    return np.minimum(np.searchsorted(upto, rng.random(n) * upto[-1]), len(upto) - 1)
+def drawn(upto: np.ndarray, n: int, rng: np.random.Generator, evenly: bool = False) -> np.ndarray:
+    """``n`` places drawn by the shares whose running total is ``upto``.
+
+    Places drawn ``evenly`` come as often on average, but each draw is closer to the shares.
+    """
+    at = (np.arange(n) + rng.random()) / n if evenly else rng.random(n)
+    return np.minimum(np.searchsorted(upto, at * upto[-1]), len(upto) - 1)
 
 
 def train_classes(series: np.ndarray, n: np.ndarray, steps: int = 2500, noise: int = 32, seed: int = 3) -> np.ndarray:
@@ -175,29 +176,49 @@ class WordVectors:
 
     def log_chances(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log10 probabilities of the tokens at some places, given the two before each."""
-        out = np.zeros(len(at))
-        targets = np.ascontiguousarray(self.parts[2])
-        for begin in range(0, len(at), SCORED_AT_ONCE):
-            here = at[begin : begin + SCORED_AT_ONCE]
-            guess, number = self.parts[0].take(tokens[here - 2], 0) + self.parts[1].take(tokens[here - 1], 0), tokens[here]
-            kind = np.searchsorted(self.first, number, side="right") - 1
-            found = log_softmax(guess, targets[self.first[-1] :], kind)
-            order = np.argsort(kind, kind="stable")
-            upto = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-            for c in np.flatnonzero((np.diff(upto) > 0) & (np.diff(self.first) > 1)):
-                rivals, rows = targets[self.first[c] : self.first[c + 1]], order[upto[c] : upto[c + 1]]
-                for some in np.array_split(rows, len(rows) * len(rivals) // SCORES_AT_ONCE + 1):
-                    found[some] += log_softmax(guess[some], rivals, number[some] - self.first[c])
-            out[begin : begin + len(here)] = found
-        return out / math.log(10)
-
-
-def log_softmax(guess: np.ndarray, rivals: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log of each guess's probability for the chosen one of the rivals."""
-    scores = guess @ rivals.T
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(scores)), chosen]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        far, near, chosen = tokens[at - 2], tokens[at - 1], tokens[at]
+        n_words, targets = self.first[-1], self.parts[2]
+        kind = (np.searchsorted(self.first, np.arange(n_words), side="right") - 1)[chosen]
+        # what may follow two words is summed up once for each class of words that does
+        cases, case = np.unique((kind * n_words + far) * n_words + near, return_inverse=True)
+        sums, upto = np.empty(len(cases)), np.searchsorted(cases, np.arange(CLASSES + 1) * n_words**2)
+        for c in np.flatnonzero(np.diff(upto)):
+            before = np.divmod(cases[upto[c] : upto[c + 1]] % n_words**2, n_words)
+            sums[upto[c] : upto[c + 1]] = sum(self.log_sums(*before, r) for r in (targets[n_words:], targets[self.first[c] : self.first[c + 1]]))
+        out = np.empty(len(at))
+        for begin in range(0, len(at), ROWS_AT_ONCE):
+            some = slice(begin, begin + ROWS_AT_ONCE)
+            both = targets.take(chosen[some], 0) + targets.take(n_words + kind[some], 0)
+            out[some] = np.einsum("td,td->t", self.guess(far[some], near[some]), both)
+        return (out - sums[case]) / math.log(10)
+
+    def guess(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The vectors that two words before a place predict for it."""
+        return self.parts[0].take(far, 0) + self.parts[1].take(near, 0)
+
+    def log_sums(self, far: np.ndarray, near: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+        """Log of the summed exponentials of all rivals' scores, after each pair of words.
+
+        A score is the sum of what either word gives, so the exponentials of these are taken once a
+        word and multiplied. Where they leave the range of floats, whole scores are used.
+        """
+        (fars, far_at), (nears, near_at) = (np.unique(w, return_inverse=True) for w in (far, near))
+        total, most = np.zeros(len(far), np.float32), 0.0
+        with np.errstate(over="ignore", invalid="ignore"):
+            for begin in range(0, len(rivals), RIVALS_AT_ONCE):
+                some = rivals[begin : begin + RIVALS_AT_ONCE].T
+                by_far, by_near = np.exp(self.parts[0].take(fars, 0) @ some), np.exp(self.parts[1].take(nears, 0) @ some)
+                most = max(most, by_far.max(), by_near.max())
+                for row in range(0, len(far), ROWS_AT_ONCE):
+                    rows = slice(row, row + ROWS_AT_ONCE)
+                    total[rows] += np.einsum("rw,rw->r", by_far.take(far_at[rows], 0), by_near.take(near_at[rows], 0))
+        safe = np.isfinite(total) & (total > 1e-30 * most)
+        out = np.log(np.where(safe, total, 1))
+        for rows in np.array_split(np.flatnonzero(~safe), (~safe).sum() // ROWS_AT_ONCE + 1):
+            scores = self.guess(far[rows], near[rows]) @ rivals.T
+            top = scores.max(axis=1, keepdims=True)
+            out[rows] = top[:, 0] + np.log(np.exp(scores - top).sum(axis=1))
+        return out
 
 
 def first_vectors(classes: np.ndarray, hashes: np.ndarray, word_classes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> tuple[WordVectors, np.ndarray]:
@@ -233,7 +254,7 @@ def trained_on(texts: Iterator[list[bytes]], start: WordVectors, share: np.ndarr
         seen = np.bincount(tokens[at], minlength=len(share))
         uses += seen + np.bincount(kind, seen[:n_words], len(share)).astype(np.int64)
         for some in np.array_split(at, -(-len(at) // BATCH)):
-            rivals = np.concatenate([drawn(upto[0], noise, rng), n_words + drawn(upto[1], noise, rng)])
+            rivals = np.concatenate([drawn(upto[0], noise, rng, evenly=True), n_words + drawn(upto[1], noise, rng, evenly=True)])
             contrast(parts, squares, tokens[some - 2], tokens[some - 1], [tokens[some], kind[tokens[some]]], rivals, usual, rate)
     return parts, uses
 
@@ -297,7 +318,7 @@ def learn_language_model(texts: DataFrame, least_uses: int = 400, most_vectors:
     counted = saved(count_corpus(texts), "language-model")
     words = counted.where("kind = 0")
     border = most_frequent(words, FREQUENT_WORDS)
-    frequent = words.where(F.col("n") >= border).select("id", "class", "n").toArrow()
+    frequent = words.where(F.col("n") >= border).select("id", "class", "n").toArrow().sort_by("id")
     ids, classes, counts = (frequent[c].to_numpy() for c in ("id", "class", "n"))
     own = (counts >= most_frequent(words, most_vectors, least_uses)) & (classes != END)
     facts = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum((F.col("n") == 1).cast("long")).alias("once")).collect()
@@ -314,10 +335,9 @@ def learn_language_model(texts: DataFrame, least_uses: int = 400, most_vectors:
         order = np.argsort(series["id"].to_numpy())
         by_class = train_classes(series["id"].to_numpy()[order], series["n"].to_numpy()[order])
     start, share = first_vectors(by_class, ids[own], classes[own], counts[own], total)
-    order = np.argsort(ids)
     return LanguageModel(
         train_words(texts, start, share), np.log10((1 - rare) / np.maximum(others, 1)), np.log10(rare), int(total.sum()), sum(r["types"] for r in facts),
-        ids[order], counts[order], words.where(F.col("n") < border).select("id", F.col("n").alias("count")),
+        ids, counts, words.where(F.col("n") < border).select("id", F.col("n").alias("count")),
     )
 
 
@@ -356,17 +376,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text", key:
             base[ends], found[ends] = math.log10(end_count + 1), end_count > 0
             sums = [np.add.reduceat(v, heads) for v in (found, base, vectors.log_chances(tokens, at) + own)]
             text_of = np.repeat(np.arange(len(sizes)), sizes)
-            pairs, times = np.unique(np.stack([text_of[n == 0], numbers[n == 0]]), axis=1, return_counts=True)
-            rest: list[list[dict]] = [[] for _ in sizes]
-            for i, h, c, t in zip(pairs[0].tolist(), words.hashes[pairs[1]].tolist(), words.classes[pairs[1]].tolist(), times.tolist()):
-                rest[i].append({"id": h, "class": c, "times": t})
-            out += [
-                {"n": s + 1, "found": f, "base": b, "score": p, "rest": r}
-                for s, f, b, p, r in zip(sizes.tolist(), *(v.tolist() for v in sums), rest)
-            ]
-        item = pa.struct([("id", pa.int64()), ("class", pa.int32()), ("times", pa.int32())])
-        fields = [("n", pa.int64()), ("found", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rest", pa.list_(item))]
-        return pa.array(out, pa.struct(fields))
+            pairs, times = np.unique(text_of[n == 0] * len(words.hashes) + numbers[n == 0], return_counts=True)
+            texts_of, rest = np.divmod(pairs, max(1, len(words.hashes)))
+            items = [pa.array(words.hashes[rest]), pa.array(words.classes[rest].astype(np.int32)), pa.array(times.astype(np.int32))]
+            begins = np.searchsorted(texts_of, np.arange(len(sizes) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(begins), pa.StructArray.from_arrays(items, ["id", "class", "times"]))
+            out.append(pa.StructArray.from_arrays([*map(pa.array, (sizes + 1, *sums)), lists], ["n", "found", "base", "score", "rest"]))
+        return pa.concat_arrays(out)
 
     scored = docs.select(F.col(key).alias("key"), score(F.col(text)).alias("s")).withColumn("row", F.monotonically_increasing_id())
     scored = saved(scored.select("key", "row", "s.*"), "language-model")

@@ -364,6 +364,36 @@ def test_frequent_words_have_vectors_of_their_own(spark):
         assert 0 < 10 ** words.unseen[c] <= 0.5
 
 
+def made_up_vectors(scale: float) -> language_model.WordVectors:
+    r, n = np.random.default_rng(3), language_model.CLASSES
+    first = np.concatenate([np.arange(n) * 4, [4 * n]])
+    return language_model.WordVectors(r.normal(0, scale, (3, 5 * n, 16)).astype(np.float32), first, np.empty(0, np.int64), np.empty(0, np.int64))
+
+
+@pytest.mark.parametrize("scale", [0.3, 6.0])  # the exponentials of large scores leave the range of floats
+def test_chances_of_small_and_large_scores(scale):
+    vectors = made_up_vectors(scale)
+    n = vectors.first[-1]
+    tokens = np.random.default_rng(4).integers(0, n, 3000)
+    at = np.arange(2, len(tokens))
+    far, near, targets = (p.astype(np.float64) for p in vectors.parts)
+    scores = (far[tokens[at - 2]] + near[tokens[at - 1]]) @ targets.T
+    kind = tokens[at] // 4
+    whole = lambda s: s.max(axis=1) + np.log(np.exp(s - s.max(axis=1, keepdims=True)).sum(axis=1))
+    inside = np.take_along_axis(scores, kind[:, None] * 4 + np.arange(4), axis=1)
+    rows = np.arange(len(at))
+    expected = scores[rows, n + kind] - whole(scores[:, n:]) + scores[rows, tokens[at]] - whole(inside)
+    assert vectors.log_chances(tokens, at) == pytest.approx(expected / np.log(10), rel=1e-4, abs=1e-3)
+
+
+def test_words_that_follow_the_same_two_are_summed_up_once(monkeypatch):
+    vectors, done, exp = made_up_vectors(0.3), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x, *a, **k: (done.append(np.size(x)), exp(x, *a, **k))[1])
+    tokens = np.tile(np.arange(20), 500)
+    vectors.log_chances(tokens, np.arange(2, len(tokens)))
+    assert sum(done) < len(tokens) * language_model.CLASSES / 10
+
+
 def test_tasks_without_texts_train_no_words(spark):
     docs = spark.createDataFrame([(1, "one text in many parts " * 30)], "doc_id long, text string").repartition(4)
     model = language_model.learn_language_model(docs.select("text"), least_uses=10)
